@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from scour.functions import patterns as P
 
-_MONTH_NUMBER = F.create_map(
-    *[x for i, name in enumerate(P.MONTHS, start=1) for x in (F.lit(name), F.lit(f"{i:02d}"))]
-)
+def _month_number(name: Column) -> Column:
+    """'July' -> '07'; NULL for anything that is not a full English month name."""
+    out = None
+    for i, month in enumerate(P.MONTHS, start=1):
+        out = (F.when if out is None else out.when)(name == F.lit(month), F.lit(f"{i:02d}"))
+    return out
 
 
 def date_token(text: Column) -> Column:
@@ -26,7 +29,7 @@ def token_to_date(token: Column) -> Column:
     """Calendar date of a token: month-day-year and numeric shapes give that day,
     month-year the first of the month, a bare year 1 January; impossible dates NULL."""
     starts_alpha = token.rlike("^[A-Za-z]")
-    month = _MONTH_NUMBER[F.regexp_extract(token, "^([A-Za-z]+)", 1)]
+    month = _month_number(F.regexp_extract(token, "^([A-Za-z]+)", 1))
     year_last = F.substring(token, -4, 4)
     return (
         F.when(token.isNull(), F.lit(None).cast("date"))

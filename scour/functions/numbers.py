@@ -55,4 +55,4 @@ def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     """
     in_range = seconds.between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.when(in_range, F.timestampadd("SECOND", seconds, epoch))
+    return F.when(in_range, F.timestamp_add("SECOND", seconds, epoch))
