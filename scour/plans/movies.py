@@ -27,6 +27,16 @@ MOVIES_COLUMNS = (
     "production_countries", "distributor", "producers", "director", "starring", "cinematography", "editors",
     "writers", "composers", "based_on",
 )
+MOVIES_SCHEMA = (
+    "imdb_id STRING, kaggle_id BIGINT, title STRING, original_title STRING, tagline STRING, "
+    "belongs_to_collection STRING, wikipedia_url STRING, imdb_link STRING, runtime DOUBLE, budget DOUBLE, "
+    "revenue DOUBLE, release_date DATE, popularity DOUBLE, vote_average DOUBLE, vote_count BIGINT, "
+    "genres STRING, original_language STRING, overview STRING, spoken_languages STRING, "
+    "country ARRAY<STRING>, production_companies STRING, production_countries STRING, "
+    "distributor ARRAY<STRING>, producers ARRAY<STRING>, director ARRAY<STRING>, starring ARRAY<STRING>, "
+    "cinematography ARRAY<STRING>, editors ARRAY<STRING>, writers ARRAY<STRING>, composers ARRAY<STRING>, "
+    "based_on ARRAY<STRING>"
+)
 # Fields where a metadata zero is replaced by the encyclopedia value: (metadata, encyclopedia).
 ZERO_FILLED = {"runtime": ("runtime", "running_time"), "budget": ("budget_kaggle", "budget_wiki"),
                "revenue": ("revenue", "box_office")}

@@ -9,21 +9,25 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+WAREHOUSE_KEY = "spark.sql.warehouse.dir"
+WAREHOUSE_SUBDIR = "_scour_work"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their durable intermediate tables, streaming checkpoints and
     default outputs below it, so that on a cluster they land on storage every
-    executor can reach and that survives the loss of any one machine.
+    executor can reach and that survives the loss of any one machine. When the
+    setting is absent the session's warehouse folder (also shared storage on a
+    cluster) is used instead.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a shared folder before running jobs "
-            "that store intermediate or final tables"
-        )
+        warehouse = spark.conf.get(WAREHOUSE_KEY, None)
+        if not warehouse:
+            raise RuntimeError(f"neither {CHECKPOINT_KEY} nor {WAREHOUSE_KEY} is set")
+        root = warehouse.rstrip("/") + "/" + WAREHOUSE_SUBDIR
     return root.rstrip("/")
 
 
