@@ -21,18 +21,33 @@ def has_key(record: Column, key: str) -> Column:
 
 def has_keys(record: Column, any_of: Sequence[str] = (), all_of: Sequence[str] = (),
              none_of: Sequence[str] = ()) -> Column:
-    """True when the record holds one of ``any_of``, all of ``all_of`` and none of ``none_of``."""
-    cond = F.lit(True)
-    if any_of:
-        alt = F.lit(False)
-        for k in any_of:
-            alt = alt | has_key(record, k)
-        cond = cond & alt
-    for k in all_of:
-        cond = cond & has_key(record, k)
+    """True when the record holds one of ``any_of``, all of ``all_of`` and none of ``none_of``.
+
+    The keys are folded into one bit mask in a single pass over the record's
+    keys, so the test mentions the record once. That matters because Catalyst
+    pushes filters below the projection that parses the record and copies the
+    parse into every mention.
+    """
+    groups = ([list(any_of)] if any_of else []) + [[k] for k in all_of]
+    bits = {}
+    for i, keys in enumerate(groups):
+        for k in keys:
+            bits[k] = bits.get(k, 0) | (1 << i)
     for k in none_of:
-        cond = cond & ~has_key(record, k)
-    return cond
+        bits[k] = bits.get(k, 0) | (1 << len(groups))
+    if not bits:
+        return F.lit(True)
+
+    def bit(k):
+        out = None
+        for key, b in bits.items():
+            out = (F.when if out is None else out.when)(k == F.lit(key), F.lit(b))
+        return out.otherwise(F.lit(0))
+
+    mask = F.aggregate(F.map_keys(record), F.lit(0), lambda acc, k: acc.bitwiseOR(bit(k)))
+    full = (1 << len(groups)) - 1
+    forbid = (1 << len(groups)) if none_of else 0
+    return F.coalesce(mask, F.lit(0)).bitwiseAND(F.lit(full | forbid)) == F.lit(full)
 
 
 def filter_has_keys(df: DataFrame, any_of: Sequence[str] = (), all_of: Sequence[str] = (),
@@ -114,7 +129,10 @@ def fold_into_object(df: DataFrame, keys: Sequence[str], key: str, column: str =
 
 def key_entries(df: DataFrame, column: str = "record", keep: Sequence[str] = ()) -> DataFrame:
     """One row per (record, key): ``keep`` columns plus ``key`` and ``value``."""
-    return df.select(*keep, F.explode(F.col(column)).alias("key", "value"))
+    # explode_outer: a plain explode makes Catalyst infer a size filter on the
+    # map that it pushes below, and evaluates, ahead of the projection building it.
+    entries = df.select(*keep, F.explode_outer(F.col(column)).alias("key", "value"))
+    return entries.filter(F.col("key").isNotNull())
 
 
 def key_inventory(df: DataFrame, column: str = "record") -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from scour.functions import json_values as J
 from scour.functions import patterns as P
-from scour.functions.dates import free_text_date
+from scour.functions.dates import date_token, token_to_date
 from scour.functions.durations import duration_minutes
-from scour.functions.money import money_amount
+from scour.functions.money import money_token, prepare_money_text, token_to_dollars
 from scour.operators import records as R
 from scour.operators.tables import dedupe_keep_first
 from scour.sources.records import parse_record
@@ -157,21 +157,38 @@ def _field(kept: set[str], name: str) -> Column:
 
 
 def typed_films(films: DataFrame, kept: set[str]) -> DataFrame:
-    """Typed columns of cleaned film records; pruned fields read as absent."""
-    release = J.flatten_text(_field(kept, RELEASE_DATE))
-    runtime = _field(kept, RUNNING_TIME)
-    cols = [
+    """Typed columns of cleaned film records; pruned fields read as absent.
+
+    Built in three projections (texts, then tokens, then values) so that each
+    intermediate is computed once per row instead of being re-expanded inside
+    every expression that uses it.
+    """
+    texts = films.select(
         (F.col("imdb_id") if "imdb_id" in kept else F.lit(None).cast("string")).alias("imdb_id"),
         "source_file", "position",
         J.as_string(_field(kept, "url")).alias("url"),
         J.as_string(_field(kept, "imdb_link")).alias("imdb_link"),
         J.as_string(_field(kept, "title")).alias("title"),
-        money_amount(J.flatten_text(_field(kept, BOX_OFFICE))).alias("box_office"),
-        money_amount(J.flatten_text(_field(kept, BUDGET)), citations=True).alias("budget"),
-        free_text_date(release).alias("release_date"),
-        duration_minutes(~J.missing(runtime), J.flatten_text(runtime)).alias("running_time"),
-    ] + [J.as_string_array(_field(kept, key)).alias(name) for name, key in ARRAY_FIELDS.items()]
-    return films.select(*cols)
+        J.flatten_text(_field(kept, BOX_OFFICE)).alias("_box_text"),
+        J.flatten_text(_field(kept, BUDGET)).alias("_budget_text"),
+        J.flatten_text(_field(kept, RELEASE_DATE)).alias("_release_text"),
+        (~J.missing(_field(kept, RUNNING_TIME))).alias("_runtime_present"),
+        J.flatten_text(_field(kept, RUNNING_TIME)).alias("_runtime_text"),
+        *[J.as_string_array(_field(kept, key)).alias(name) for name, key in ARRAY_FIELDS.items()],
+    )
+    tokens = texts.withColumns({
+        "_box_token": money_token(prepare_money_text(F.col("_box_text"))),
+        "_budget_token": money_token(prepare_money_text(F.col("_budget_text"), citations=True)),
+        "_date_token": date_token(F.col("_release_text")),
+    })
+    return tokens.select(
+        "imdb_id", "source_file", "position", "url", "imdb_link", "title",
+        token_to_dollars(F.col("_box_token")).alias("box_office"),
+        token_to_dollars(F.col("_budget_token")).alias("budget"),
+        token_to_date(F.col("_date_token")).alias("release_date"),
+        duration_minutes(F.col("_runtime_present"), F.col("_runtime_text")).alias("running_time"),
+        *ARRAY_FIELDS,
+    )
 
 
 def clean_films(records: DataFrame) -> DataFrame:
