@@ -60,7 +60,7 @@ def fold_rating_batches(spark: SparkSession, source: str, root: str,
         stored = latest_version(spark, counts_path, COUNTS_SCHEMA, before=epoch)
         write_epoch(merge_counts(stored, RT.rating_counts(batch)), counts_path, epoch)
 
-    reader = spark.readStream.schema(RATINGS_SCHEMA)
+    reader = spark.readStream.schema(RATINGS_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(stream_path(source))
@@ -81,7 +81,7 @@ def _bucket(col: str = "imdb_id"):
 
 
 def _collect_metadata(spark: SparkSession, source: str, root: str, files_per_trigger: int | None) -> None:
-    reader = spark.readStream.schema(METADATA_SCHEMA)
+    reader = spark.readStream.schema(METADATA_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(stream_path(source))

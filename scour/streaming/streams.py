@@ -24,7 +24,7 @@ KEPT_SCHEMA = "imdb_id STRING, source_file STRING, position BIGINT, record STRIN
 
 
 def _ratings_stream(spark: SparkSession, source: str, files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(RATINGS_SCHEMA)
+    reader = spark.readStream.schema(RATINGS_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(stream_path(source))
@@ -82,7 +82,7 @@ def first_records_stream(spark: SparkSession, source: str, root: str,
     record when an earlier one arrives, whatever the arrival order; changed
     ids are stored per epoch and the current table is each id's latest row.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     records = reader.parquet(stream_path(source))
