@@ -35,11 +35,18 @@ def read_user_ratings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_metadata_csv(spark: SparkSession, path: str, null_tokens=CSV_NULL_TOKENS) -> DataFrame:
-    """Read a headed metadata CSV whose quoted fields may span lines, all columns as text."""
+    """Read a headed metadata CSV whose quoted fields may span lines, all columns as text.
+
+    Columns are matched by header name, not position; text in ``null_tokens`` reads as NULL.
+    """
     df = (
         spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("mode", "PERMISSIVE").schema(METADATA_SCHEMA).csv(path)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("mode", "PERMISSIVE").csv(path)
     )
+    missing = [c for c in METADATA_COLUMNS if c not in df.columns]
+    if missing:
+        raise KeyError(f"metadata export lacks columns {missing}")
     tokens = [F.lit(t) for t in null_tokens]
     return df.select(*[F.when(~F.col(c).isin(*tokens), F.col(c)).alias(c) for c in METADATA_COLUMNS])
 
