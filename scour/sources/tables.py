@@ -91,3 +91,32 @@ def stored_index(df: DataFrame, name: str = "index") -> DataFrame:
     return ordered.join(offsets, "_file").select(
         (F.col("_offset") + F.col("_row")).alias(name), *cols
     )
+
+
+def file_row_offsets(df: DataFrame) -> DataFrame:
+    """Per file of a fresh Parquet scan: ``_file``, its row count ``_n`` and ``_offset``,
+    the number of rows in files before it in path order (one small row per file)."""
+    per_file = with_stored_order(df).groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    return per_file.select(
+        "_file", "_n",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+
+
+def index_range_reader(spark: SparkSession, offsets: DataFrame, schema: str, name: str = "index"):
+    """A function ``(start, stop) -> DataFrame`` of rows with ``start <= index < stop``.
+
+    ``offsets`` is :func:`file_row_offsets` of the table; each call reads only
+    the files overlapping the range, found by a filter on that small table.
+    """
+    def rows(start: int, stop: int) -> DataFrame:
+        files = offsets.filter((F.col("_offset") < stop) & (F.col("_offset") + F.col("_n") > start))
+        paths = [r._file for r in files.select("_file").collect()]
+        if not paths:
+            return spark.createDataFrame([], f"{name} BIGINT, {schema}")
+        df = with_stored_order(spark.read.schema(schema).parquet(*paths))
+        cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+        out = df.join(F.broadcast(files.select("_file", "_offset")), "_file").select(
+            (F.col("_offset") + F.col("_row")).alias(name), *cols)
+        return out.filter((F.col(name) >= start) & (F.col(name) < stop))
+    return rows
