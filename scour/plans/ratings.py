@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scour.functions.numbers import epoch_seconds_to_timestamp
 from scour.operators.combine import group_count
 from scour.plans import inputs
-from scour.sources.tables import stored_index
+from scour.sources.tables import RATINGS_SCHEMA, file_row_offsets, index_range_reader, stored_index
 
 # Rows per chunk when a per-user running maximum is split into bounded pieces.
 SCAN_CHUNK_ROWS = 1 << 20
@@ -79,9 +79,15 @@ def load_ratings_table(spark: SparkSession, folder: str) -> DataFrame:
         "index", "userId", "movieId", "rating", "timestamp")
 
 
+def first_indexed(spark: SparkSession, folder: str, n: int) -> DataFrame:
+    """The first ``n`` ratings in stored order with ``index``, reading only the files holding them."""
+    offsets = file_row_offsets(inputs.user_ratings(spark, folder))
+    return index_range_reader(spark, offsets, RATINGS_SCHEMA)(0, n)
+
+
 def first_ratings(spark: SparkSession, folder: str, n: int = 10_000) -> DataFrame:
     """The first ``n`` ratings in stored order, unchanged, with their ordinal."""
-    idx = indexed_ratings(inputs.user_ratings(spark, folder)).filter(F.col("index") < n)
+    idx = first_indexed(spark, folder, n)
     return idx.select(F.col("index").alias("ordinal"), "userId", "movieId", "rating", "timestamp")
 
 

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scour.functions import json_values as J
-from scour.functions.dates import date_token, free_text_date
+from scour.functions.dates import free_text_date
 from scour.functions.durations import duration_minutes
-from scour.functions.money import (has_digit_form, has_word_form, money_amount, money_token,
-                                   prepare_money_text)
+from scour.functions.money import has_digit_form, has_word_form, money_amount, prepare_money_text
 from scour.operators import records as R
 from scour.operators import tables as T
 from scour.plans import inputs
