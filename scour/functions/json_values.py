@@ -40,6 +40,11 @@ def missing(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
+def is_not_string(v: Column) -> Column:
+    """True for any present value that is not a JSON string (lists, numbers, objects, null)."""
+    return F.when(v.isNotNull(), F.schema_of_variant(v) != "STRING")
+
+
 def as_string(v: Column) -> Column:
     """The value when it is a JSON string, else NULL."""
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))

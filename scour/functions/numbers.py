@@ -38,6 +38,17 @@ def whole_number_text(text: Column) -> Column:
     return F.coalesce(exact, F.when(dec == F.floor(dec), dec.try_cast("bigint")))
 
 
+def extract_groups(text: Column, pattern: str, groups: int) -> list[Column]:
+    """One column per capture group of the leftmost match; a group that is empty or absent is NULL."""
+    return [F.nullif(F.regexp_extract(text, pattern, i), F.lit("")) for i in range(1, groups + 1)]
+
+
+def strict(raw: Column, parsed: Column, what: str) -> Column:
+    """``parsed``, but fail the job when a present ``raw`` value does not convert."""
+    bad = raw.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"cannot convert {what}: "), raw.cast("string")))).otherwise(parsed)
+
+
 def flag_equals(text: Column, value: str = "True") -> Column:
     """True exactly when the text equals ``value``; NULL and anything else are false."""
     return text.eqNullSafe(F.lit(value))

@@ -128,6 +128,19 @@ def slice_rows(df: DataFrame, file_col: str, pos_col: str, start: int, stop: int
     )
 
 
+def filter_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Keep rows where ``column`` has a value; a JSON null in a variant column counts as missing."""
+    c = quoted(column)
+    if df.schema[column].dataType.typeName() == "variant":
+        return df.filter(c.isNotNull() & ~F.is_variant_null(c))
+    return df.filter(c.isNotNull())
+
+
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Keep rows whose ``column`` equals ``value`` exactly; NULL and other values go."""
+    return df.filter(quoted(column) == F.lit(value))
+
+
 def require_columns(df: DataFrame, cols: Sequence[str]) -> None:
     missing = [c for c in cols if c not in df.columns]
     if missing:

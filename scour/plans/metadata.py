@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scour.functions.dates import strict_date
-from scour.functions.numbers import decimal_text, flag_equals, integer_text, whole_number_text
+from scour.functions.numbers import decimal_text, flag_equals, integer_text, strict, whole_number_text
 from scour.operators.profile import approx_distinct, conversion_counts, null_profile
 from scour.plans import inputs
 from scour.sources.tables import METADATA_COLUMNS
@@ -48,18 +48,25 @@ def converted(name: str) -> Column:
     return CONVERSIONS[name](F.col(name))
 
 
-def typed_metadata(kept: DataFrame) -> DataFrame:
-    """Typed columns of kept rows; text that does not convert becomes NULL."""
+def typed_metadata(kept: DataFrame, strict_mode: bool = False) -> DataFrame:
+    """Typed columns of kept rows; text that does not convert becomes NULL.
+
+    With ``strict_mode`` a present value that does not convert fails the job instead.
+    """
+    def conv(c):
+        return strict(F.col(c), converted(c), c) if strict_mode else converted(c)
+
     typed = {
-        "kaggle_id": converted("id"),
+        "kaggle_id": conv("id"),
         "video": flag_equals(F.col("video"), "True"),
-        **{c: converted(c) for c in CONVERSIONS if c != "id"},
+        **{c: conv(c) for c in CONVERSIONS if c != "id"},
     }
     return kept.select(*[(typed[c] if c in typed else F.col(c)).alias(c) for c in CLEAN_COLUMNS])
 
 
-def clean_metadata(meta: DataFrame) -> DataFrame:
-    return typed_metadata(kept_rows(meta))
+def clean_metadata(meta: DataFrame, strict_mode: bool = False) -> DataFrame:
+    """Kept rows, typed."""
+    return typed_metadata(kept_rows(meta), strict_mode)
 
 
 def conversion_report(kept: DataFrame) -> DataFrame:
