@@ -31,11 +31,16 @@ def decimal_text(text: Column) -> Column:
 
 
 def whole_number_text(text: Column) -> Column:
-    """Decimal text of a whole number ('427.0') to BIGINT; a fraction gives NULL."""
+    """Decimal text of a whole number ('427.0') to BIGINT; a fraction gives NULL.
+
+    Without an exponent the text itself decides (only zeros may follow the
+    point), so no rounding can turn a fraction into a whole number.
+    """
     t = trim_ws(text)
-    dec = F.when(t.rlike(P.DECIMAL_TEXT), t.try_cast("decimal(38,9)"))
-    exact = F.when(t.rlike("^[+-]?[0-9]+(\\.0*)?$"), (F.regexp_replace(t, "\\.0*$", "")).try_cast("bigint"))
-    return F.coalesce(exact, F.when(dec == F.floor(dec), dec.try_cast("bigint")))
+    exact = F.when(t.rlike("^[+-]?[0-9]+(\\.0*)?$"), F.regexp_replace(t, "\\.0*$", "").try_cast("bigint"))
+    zero = F.when(t.rlike("^[+-]?(0+\\.?0*|\\.0+)([eE][+-]?[0-9]+)?$"), F.lit(0).cast("bigint"))
+    dec = F.when(t.rlike("[eE]") & t.rlike(P.DECIMAL_TEXT), t.try_cast("decimal(38,9)"))
+    return F.coalesce(exact, zero, F.when(dec == F.floor(dec), dec.try_cast("bigint")))
 
 
 def extract_groups(text: Column, pattern: str, groups: int) -> list[Column]:

@@ -253,12 +253,14 @@ def whole_text(s):
     t = strip(s)
     if t is None or not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
         return None
+    if not re.search(r"[1-9]", re.split(r"[eE]", t)[0]):
+        return 0
     try:
         d = Decimal(t)
+        if d != d.to_integral_value():
+            return None
     except InvalidOperation:
         return None
-    if d != d.to_integral_value():
-        return None
     v = int(d)
     return v if -2 ** 63 <= v < 2 ** 63 else None
 
