@@ -228,14 +228,18 @@ def duplicate_wiki_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wiki_key_case_clashes(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys that differ only by letter case, with how many records hold several of them."""
+    """Keys that differ only by letter case, with how many records hold several of them.
+
+    Whether a record holds another key of the same folded form is decided
+    inside the record (its keys compared with each other), so only the
+    per-key counts are shuffled, after a partial aggregation.
+    """
     df = W.parsed(inputs.wiki_records(spark, folder))
-    entries = df.select("source_file", "position", F.explode(F.map_keys(W.FIELDS)).alias("key")) \
-        .withColumn("folded", F.lower("key"))
-    per_record = entries.groupBy("source_file", "position", "folded").agg(
-        F.collect_list("key").alias("keys"))
-    flagged = per_record.select("folded", F.explode("keys").alias("key"),
-                                (F.size("keys") > 1).alias("shared"))
+    keys = F.map_keys(W.FIELDS)
+    entries = F.transform(keys, lambda k: F.struct(
+        k.alias("key"), F.lower(k).alias("folded"),
+        (F.size(F.filter(keys, lambda x: F.lower(x) == F.lower(k))) > 1).alias("shared")))
+    flagged = df.select(F.inline(entries))
     counts = flagged.groupBy("key", "folded").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("shared").alias("shared_records"))
     clashing = counts.groupBy("folded").agg(F.count(F.lit(1)).alias("_variants")).filter("_variants > 1")

@@ -76,8 +76,8 @@ def rating_counts_merge(spark: SparkSession, folder: str, root: str | None = Non
     return fold_rating_batches(spark, source, root, files_per_trigger)
 
 
-def _bucket(col: str = "imdb_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(MOVIE_BUCKETS))
+def _bucket(buckets: int, col: str = "imdb_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets))
 
 
 def _collect_metadata(spark: SparkSession, source: str, root: str, files_per_trigger: int | None) -> None:
@@ -91,7 +91,7 @@ def _collect_metadata(spark: SparkSession, source: str, root: str, files_per_tri
 
 
 def refresh_movies(spark: SparkSession, wiki_source: str, metadata_source: str, root: str,
-                   files_per_trigger: int | None = None) -> DataFrame:
+                   files_per_trigger: int | None = None, buckets: int = MOVIE_BUCKETS) -> DataFrame:
     """Bring the stored movies table up to date with new record files and metadata rows.
 
     New record files update the first record kept per IMDb id; new metadata
@@ -100,6 +100,8 @@ def refresh_movies(spark: SparkSession, wiki_source: str, metadata_source: str,
     surviving the sparse-field rule changed, every bucket is. Only changed
     buckets of the stored table are recomputed and replaced, so rows of other
     films stay in place, and a rerun without new files writes nothing.
+    ``buckets`` must stay the same for one ``root``; more buckets mean smaller
+    rewrites per changed film.
     """
     state_path = root + "/refresh_state"
     state_log = read_epochs(spark, state_path, STATE_SCHEMA)
@@ -128,14 +130,14 @@ def refresh_movies(spark: SparkSession, wiki_source: str, metadata_source: str,
     else:
         ids = kept_log.filter(F.col("epoch") > last_wiki).select("imdb_id") \
             .unionByName(meta_log.filter(F.col("epoch") > last_meta).select("imdb_id"))
-        changed = ids.filter(F.col("imdb_id").isNotNull()).select(_bucket().alias("bucket")).distinct()
+        changed = ids.filter(F.col("imdb_id").isNotNull()).select(_bucket(buckets).alias("bucket")).distinct()
     if changed is None or changed.limit(1).count() > 0:
-        films = W.typed_films(films_raw, kept).withColumn("bucket", _bucket())
-        meta = M.clean_metadata(meta_log.drop("epoch")).withColumn("bucket", _bucket())
+        films = W.typed_films(films_raw, kept).withColumn("bucket", _bucket(buckets))
+        meta = M.clean_metadata(meta_log.drop("epoch")).withColumn("bucket", _bucket(buckets))
         if changed is not None:
             films = films.join(changed, "bucket", "left_semi")
             meta = meta.join(changed, "bucket", "left_semi")
-        rows = MV.merged_movies(films.drop("bucket"), meta.drop("bucket")).withColumn("bucket", _bucket())
+        rows = MV.merged_movies(films.drop("bucket"), meta.drop("bucket")).withColumn("bucket", _bucket(buckets))
         (rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(movies_path))
     if (wiki_epoch, meta_epoch, kept_text) != (last_wiki, last_meta, last_kept):
@@ -150,8 +152,9 @@ def stored_movies(spark: SparkSession, path: str) -> DataFrame:
 
 
 def movies_refresh(spark: SparkSession, folder: str, root: str | None = None,
-                   files_per_trigger: int | None = None) -> DataFrame:
+                   files_per_trigger: int | None = None, buckets: int = MOVIE_BUCKETS) -> DataFrame:
     """The stored movies table after applying all record and metadata files that arrived."""
     wiki_source = inputs.table_path(folder, inputs.WIKI)
     root = root or job_root(spark, "movies_refresh", wiki_source)
-    return refresh_movies(spark, wiki_source, inputs.table_path(folder, inputs.METADATA), root, files_per_trigger)
+    return refresh_movies(spark, wiki_source, inputs.table_path(folder, inputs.METADATA), root, files_per_trigger,
+                          buckets)
