@@ -7,7 +7,7 @@ in file order) without a global sort or a single-partition window over rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 METADATA_COLUMNS = (
@@ -51,17 +51,44 @@ def read_metadata_csv(spark: SparkSession, path: str, null_tokens=CSV_NULL_TOKEN
     return df.select(*[F.when(~F.col(c).isin(*tokens), F.col(c)).alias(c) for c in METADATA_COLUMNS])
 
 
-def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed ratings CSV and cast its columns by name."""
+def line_order() -> list[Column]:
+    """Columns giving a text scan's stored order: file, split start, then place in the split.
+
+    A text file may be split across tasks; splits of one file start at
+    increasing offsets and each task reads its split in order, so
+    (file, split start, monotonically increasing id) sorts rows as stored.
+    Must be taken in the projection right after the scan.
+    """
+    return [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_seq")]
+
+
+def read_ratings_csv(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
+    """Read a headed ratings CSV and cast its columns by name.
+
+    ``with_order`` adds the stored-order columns of :func:`line_order`.
+    """
     df = spark.read.option("header", True).csv(path)
     return df.select(
         F.col("userId").try_cast("bigint").alias("userId"),
         F.col("movieId").try_cast("bigint").alias("movieId"),
         F.col("rating").try_cast("double").alias("rating"),
         F.col("timestamp").try_cast("bigint").alias("timestamp"),
+        *(line_order() if with_order else []),
     )
 
 
+def first_rows(df: DataFrame, n: int, name: str = "ordinal") -> DataFrame:
+    """The first ``n`` rows of a scan carrying :func:`line_order` columns, with their ordinal.
+
+    A top-k: each task keeps at most ``n`` rows before they are merged.
+    """
+    order = [F.col("_file"), F.col("_block"), F.col("_seq")]
+    top = df.orderBy(*order).limit(n)
+    cols = [c for c in df.columns if c not in ("_file", "_block", "_seq")]
+    return top.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint").alias(name), *cols)
+
+
 def with_stored_order(df: DataFrame) -> DataFrame:
     """Add ``_file`` and ``_row``: the row's file path and its position in that file.
 

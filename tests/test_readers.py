@@ -52,3 +52,25 @@ def test_ratings_csv_round_trip(spark, sf001, scratch):
     cols = ["userId", "movieId", "rating", "timestamp"]
     assert_same_rows(got.collect(), src.collect(), cols)
     assert got.filter(F.col("rating").isNull()).count() == src.filter(F.col("rating").isNull()).count()
+
+
+def test_first_rows_of_a_csv_export(spark, sf001, scratch):
+    import csv
+    import glob
+
+    from scour.sources.tables import first_rows
+
+    path = os.path.join(scratch, "ratings_csv_order")
+    spark.read.parquet(f"{sf001}/user_ratings.parquet").repartition(3).write.option("header", True).csv(path)
+    stored = []
+    for p in sorted(glob.glob(f"{path}/*.csv")):
+        with open(p, newline="") as fh:
+            stored += list(csv.DictReader(fh))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = first_rows(read_ratings_csv(spark, path, with_order=True), 2500).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.ordinal for r in got] == list(range(2500))
+    for r, s in zip(sorted(got, key=lambda r: r.ordinal), stored[:2500]):
+        assert (r.userId, r.movieId, r.timestamp) == (int(s["userId"]), int(s["movieId"]), int(s["timestamp"]))
