@@ -21,17 +21,24 @@ def has_key(record: Column, key: str) -> Column:
 
 def has_keys(record: Column, any_of: Sequence[str] = (), all_of: Sequence[str] = (),
              none_of: Sequence[str] = ()) -> Column:
-    """True when the record holds one of ``any_of``, all of ``all_of`` and none of ``none_of``.
+    """Key test on a parsed record (map column); see :func:`keys_match`."""
+    return keys_match(F.map_keys(record), any_of, all_of, none_of)
 
-    The keys are folded into one bit mask in a single pass over the record's
-    keys, so the test mentions the record once. That matters because Catalyst
-    pushes filters below the projection that parses the record and copies the
-    parse into every mention.
+
+def keys_match(keys: Column, any_of: Sequence[str] = (), all_of: Sequence[str] = (),
+               none_of: Sequence[str] = ()) -> Column:
+    """True when ``keys`` hold one of ``any_of``, all of ``all_of`` and none of ``none_of``.
+
+    ``keys`` is an array of key names, from ``map_keys`` of a parsed record or
+    ``json_object_keys`` of its text. They are folded into one bit mask in a
+    single pass, so the test mentions the record once. That matters because
+    Catalyst pushes filters below the projection that parses the record and
+    copies the parse into every mention.
     """
     groups = ([list(any_of)] if any_of else []) + [[k] for k in all_of]
     bits = {}
-    for i, keys in enumerate(groups):
-        for k in keys:
+    for i, group in enumerate(groups):
+        for k in group:
             bits[k] = bits.get(k, 0) | (1 << i)
     for k in none_of:
         bits[k] = bits.get(k, 0) | (1 << len(groups))
@@ -44,7 +51,7 @@ def has_keys(record: Column, any_of: Sequence[str] = (), all_of: Sequence[str] =
             out = (F.when if out is None else out.when)(k == F.lit(key), F.lit(b))
         return out.otherwise(F.lit(0))
 
-    mask = F.aggregate(F.map_keys(record), F.lit(0), lambda acc, k: acc.bitwiseOR(bit(k)))
+    mask = F.aggregate(keys, F.lit(0), lambda acc, k: acc.bitwiseOR(bit(k)))
     full = (1 << len(groups)) - 1
     forbid = (1 << len(groups)) if none_of else 0
     return F.coalesce(mask, F.lit(0)).bitwiseAND(F.lit(full | forbid)) == F.lit(full)

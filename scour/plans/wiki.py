@@ -75,13 +75,24 @@ def is_film(fields: Column) -> Column:
     return R.has_keys(fields, any_of=DIRECTOR_KEYS, all_of=(LINK_KEY,), none_of=(EPISODES_KEY,))
 
 
+def is_film_text(record: Column) -> Column:
+    """The film test on the JSON text itself: a scan of the top-level keys, no value is built."""
+    return R.keys_match(F.json_object_keys(record), any_of=DIRECTOR_KEYS, all_of=(LINK_KEY,),
+                        none_of=(EPISODES_KEY,))
+
+
 def has_director_and_link(fields: Column) -> Column:
     return R.has_keys(fields, any_of=DIRECTOR_KEYS, all_of=(LINK_KEY,))
 
 
+def film_rows(records: DataFrame) -> DataFrame:
+    """Film records as text: a director key, an IMDb link key and no episode count."""
+    return records.filter(is_film_text(F.col("record")))
+
+
 def select_films(records: DataFrame) -> DataFrame:
-    """Parsed film records: a director key, an IMDb link key and no episode count."""
-    return parsed(records).filter(is_film(F.col(FIELDS)))
+    """Parsed film records (adds ``fields``)."""
+    return parsed(film_rows(records))
 
 
 def clean_fields(films: DataFrame) -> DataFrame:
@@ -99,8 +110,15 @@ def imdb_id(link: Column) -> Column:
     return F.regexp_substr(link, F.lit(P.IMDB_ID))
 
 
+def link_from_text(record: Column) -> Column:
+    """The imdb_link value when it is a JSON string, read by a one-field parse of the text."""
+    return J.as_string(F.from_json(record, "struct<imdb_link: variant>").getField(LINK_KEY))
+
+
 def with_imdb_id(films: DataFrame) -> DataFrame:
-    return films.withColumn("imdb_id", imdb_id(imdb_link(F.col(FIELDS))))
+    """Add imdb_id, from the parsed record when there is one, else from the text."""
+    link = imdb_link(F.col(FIELDS)) if FIELDS in films.columns else link_from_text(F.col("record"))
+    return films.withColumn("imdb_id", imdb_id(link))
 
 
 def first_per_id(films_with_id: DataFrame) -> DataFrame:
@@ -108,10 +126,19 @@ def first_per_id(films_with_id: DataFrame) -> DataFrame:
     return dedupe_keep_first(films_with_id, ["imdb_id"], list(ORDER))
 
 
+def first_film_records(records: DataFrame) -> DataFrame:
+    """(imdb_id, source_file, position, record): the first film record per id, as text.
+
+    Selection scans keys only and the id comes from a one-field parse, so the
+    full parse is left to the records that survive.
+    """
+    films = with_imdb_id(film_rows(records)).select("imdb_id", *ORDER, "record")
+    return first_per_id(films)
+
+
 def deduplicated_films(records: DataFrame) -> DataFrame:
-    """Film records kept by deduplication, cleaned, with imdb_id."""
-    films = with_imdb_id(select_films(records)).select("imdb_id", *ORDER, "record", FIELDS)
-    return clean_fields(first_per_id(films))
+    """Film records kept by deduplication, parsed and cleaned, with imdb_id."""
+    return clean_fields(parsed(first_film_records(records)))
 
 
 def field_null_counts(films: DataFrame, rows: int | None = None) -> DataFrame:

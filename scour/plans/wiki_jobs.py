@@ -57,7 +57,7 @@ def wiki_filter_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def film_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records that are films, unchanged."""
-    return W.select_films(inputs.wiki_records(spark, folder)).select("source_file", "position", "record")
+    return W.film_rows(inputs.wiki_records(spark, folder)).select("source_file", "position", "record")
 
 
 def fold_alt_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,9 +98,8 @@ def wiki_imdb_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_wiki_films(spark: SparkSession, folder: str) -> DataFrame:
     """The first film record in file order per IMDb id (one id-less record at most)."""
-    films = W.with_imdb_id(W.select_films(inputs.wiki_records(spark, folder)))
-    kept = W.first_per_id(films.select("imdb_id", "source_file", "position", "record"))
-    return kept.select("imdb_id", "source_file", "position", "record")
+    return W.first_film_records(inputs.wiki_records(spark, folder)).select(
+        "imdb_id", "source_file", "position", "record")
 
 
 def wiki_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +214,7 @@ def duplicate_wiki_ids(spark: SparkSession, folder: str) -> DataFrame:
     Two grouped aggregates (per id and record text, then per id), both combined
     inside each task before their shuffle; no join back to the records.
     """
-    films = W.with_imdb_id(W.select_films(inputs.wiki_records(spark, folder))).filter(F.col("imdb_id").isNotNull())
+    films = W.with_imdb_id(W.film_rows(inputs.wiki_records(spark, folder))).filter(F.col("imdb_id").isNotNull())
     per_text = films.groupBy("imdb_id", "record").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("source_file", "position")).alias("first"))
     per_id = per_text.groupBy("imdb_id").agg(
@@ -275,7 +274,7 @@ def canonical_json(v):
 
 def records_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per source file: raw records, film records and records kept by deduplication."""
-    raw = W.parsed(inputs.wiki_records(spark, folder)).withColumn("_film", W.is_film(F.col(W.FIELDS)))
+    raw = inputs.wiki_records(spark, folder).withColumn("_film", W.is_film_text(F.col("record")))
     per_file = raw.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("_film").alias("film_records"))
     films = W.with_imdb_id(raw.filter("_film")).select("imdb_id", "source_file", "position")

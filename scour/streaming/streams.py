@@ -86,7 +86,7 @@ def first_records_stream(spark: SparkSession, source: str, root: str,
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     records = reader.parquet(stream_path(source))
-    films = W.with_imdb_id(W.select_films(records)).select("imdb_id", "source_file", "position", "record")
+    films = W.with_imdb_id(W.film_rows(records)).select("imdb_id", "source_file", "position", "record")
     first = films.groupBy("imdb_id").agg(
         F.min_by(F.struct("source_file", "position", "record"), F.struct("source_file", "position")).alias("f"))
     kept = first.select("imdb_id", "f.source_file", "f.position", "f.record")
