@@ -37,6 +37,35 @@ def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
     ).repartition("source_file", "position")
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON Lines files (one object per line) as a record table, positions recovered.
+
+    Files are split across tasks as usual. Each row is tagged with its file,
+    the start of its split and its place in the task; per split the row count
+    and first id (one small row per split) give, by a window over the splits
+    of one file, each row's 0-based line position inside its file. Blank
+    lines are skipped and do not count.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.text(path).select(
+        F.col("value").alias("record"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+    ).filter(F.trim(F.col("record")) != "")
+    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_block")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("_path", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
+    out = raw.join(splits, ["_path", "_block"])
+    return out.select(
+        F.element_at(F.split(F.col("_path"), "/"), -1).alias("source_file"),
+        (F.col("_offset") + F.col("_seq") - F.col("_first")).alias("position"),
+        "record",
+    )
+
+
 def parse_record(text: Column) -> Column:
     """JSON object text to ``MAP<STRING, VARIANT>``; text that is not an object fails the job.
 

@@ -74,3 +74,28 @@ def test_first_rows_of_a_csv_export(spark, sf001, scratch):
     assert [r.ordinal for r in got] == list(range(2500))
     for r, s in zip(sorted(got, key=lambda r: r.ordinal), stored[:2500]):
         assert (r.userId, r.movieId, r.timestamp) == (int(s["userId"]), int(s["movieId"]), int(s["timestamp"]))
+
+
+def test_json_lines_round_trip_with_split_files(spark, sf001, scratch):
+    from scour.sources.records import read_json_lines
+
+    rows = pq.read_table(f"{sf001}/wiki_records.parquet").to_pylist()
+    folder = os.path.join(scratch, "jsonl")
+    os.makedirs(folder)
+    by_file = {}
+    for r in sorted(rows, key=lambda r: (r["source_file"], r["position"])):
+        by_file.setdefault(r["source_file"], []).append(r["record"])
+    for i, (name, recs) in enumerate(by_file.items()):
+        # the same records written twice under two names, so splits of two files share tasks
+        for copy in ("a", "b"):
+            with open(os.path.join(folder, f"{copy}_{name}"), "w", encoding="utf-8") as fh:
+                fh.write("\n".join(recs) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = read_json_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 2 * len(rows)
+    want = {(copy + "_" + r["source_file"], r["position"]): r["record"] for r in rows for copy in ("a", "b")}
+    for r in got:
+        assert want[(r.source_file, r.position)] == r.record
