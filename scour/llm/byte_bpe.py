@@ -231,9 +231,8 @@ def decode(df: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "decode
     return df.select(*kept).mapInArrow(joined, df.select(*kept).schema.add(decoded, "binary"))
 
 
-def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Per document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``, the last from the decoded tokens."""
-    both = decode(encode(docs.select("doc_id", "text"), ranks).select("doc_id", "ids"), ranks)
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+def tokenized(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Replace ``text`` by its tokens ``ids``, their number, and digests of the ids and of the text decoded from them."""
+    both = decode(encode(docs, ranks).drop("text", "ends"), ranks)
+    return both.select(*(c for c in both.columns if c != "decoded"), F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -6,11 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scour.llm import byte_bpe, quality_rules, simhash, warc
+from scour.llm import byte_bpe, decontamination, passages, personal_data, quality_classifier, quality_rules, simhash, warc
 from scour.llm.staging import table
 from scour.session import fresh_work_path
 
 
+def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, word for word or nearly so."""
+    return decontamination.find(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document, and whether it stays within the fences of its language and source."""
     return quality_rules.judge(table(spark, folder, "documents"))
@@ -21,10 +26,31 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, max_bits=3)
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has personal data."""
+    return personal_data.entity_digests(table(spark, folder, "documents"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from two thirds of the labels."""
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    model = quality_classifier.fit(docs, labels.where(~quality_classifier.held_out()))
+    return quality_classifier.classify(docs, model).select("doc_id", quality_classifier.held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that documents share."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def read_ranks(spark: SparkSession, tokenizers: str | None = None) -> bytes:
+    """The rank file for many languages in the folder ``tokenizers`` (by default TOKENIZER_DIR)."""
+    return byte_bpe.read_ranks(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
 def tokenized_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts and digests of every document; ``tokenizers`` is the folder of rank files (by default TOKENIZER_DIR)."""
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.token_digests(table(spark, folder, "documents"), byte_bpe.read_ranks(spark, path))
+    return byte_bpe.tokenized(table(spark, folder, "documents").select("doc_id", "text"), read_ranks(spark, tokenizers)).drop("ids")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -172,3 +172,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     smallest = classed.groupBy("root").agg(F.min("least").alias("component_id"))
     classes = classed.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """One document of each near-duplicate class: that with the smallest id, once even if its row is repeated.
+
+    Documents without an id stay only where no member of their class has one.
+    """
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    first = near_duplicates(docs, shingle, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = docs.join(first, docs.doc_id.eqNullSafe(first.kept_id), "left_semi")
+    return kept.withColumn("text_hash", text_hash).dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)

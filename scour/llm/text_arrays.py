@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 #: Texts are handled in runs of about this many bytes; a longer text makes a run of its own.
 RUN_BYTES = 1 << 20
+#: Rows of a run at most, so that tables with a line for each row stay small when texts are short.
+RUN_ROWS = 1024
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -44,7 +46,7 @@ def runs(column: pa.Array, limit: int = RUN_BYTES) -> Iterator[Run]:
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1)
+        last = max(first + 1, min(first + RUN_ROWS, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1))
         yield Run(first, last - first, data[ends[first]:ends[last]], ends[first:last + 1] - ends[first])
         first = last
 
