@@ -38,7 +38,7 @@ S_LETTER, S_NUMBER, S_OTHER, S_SHORT, S_LONG, S_BLANK, S_LAST_SPACE, S_LAST_BLAN
 DONE, IN_LETTERS, IN_NUMBERS, IN_OTHER, AFTER_SPACE, IN_BLANKS, ONE_MORE, TWO_MORE = range(8)
 
 #: Pieces kept in a worker's cache before it starts afresh.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 150_000
 _BLOCK = 256
 
 

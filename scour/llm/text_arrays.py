@@ -11,9 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in runs of about this many bytes; a longer text makes a run of its own.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 19
 #: Rows of a run at most, so that tables with a line for each row stay small when texts are short.
-RUN_ROWS = 1024
+RUN_ROWS = 256
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
