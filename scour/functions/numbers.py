@@ -39,8 +39,12 @@ def whole_number_text(text: Column) -> Column:
     t = trim_ws(text)
     exact = F.when(t.rlike("^[+-]?[0-9]+(\\.0*)?$"), F.regexp_replace(t, "\\.0*$", "").try_cast("bigint"))
     zero = F.when(t.rlike("^[+-]?(0+\\.?0*|\\.0+)([eE][+-]?[0-9]+)?$"), F.lit(0).cast("bigint"))
-    dec = F.when(t.rlike("[eE]") & t.rlike(P.DECIMAL_TEXT), t.try_cast("decimal(38,9)"))
-    return F.coalesce(exact, zero, F.when(dec == F.floor(dec), dec.try_cast("bigint")))
+    # With an exponent: whole if it moves the point past the last digit that is not 0.
+    digits = F.regexp_replace(t, "[eE].*$", "")
+    places = F.length(F.regexp_extract(digits, "\\.([0-9]*?)0*$", 1))
+    zeros = F.when(places > 0, 0).otherwise(F.length(F.regexp_extract(F.regexp_replace(digits, "\\..*$", ""), "(0*)$", 1)))
+    whole = F.regexp_extract(t, "[eE]([+-]?[0-9]+)$", 1).try_cast("int") >= places - zeros
+    return F.coalesce(exact, zero, F.when(t.rlike("[eE]") & t.rlike(P.DECIMAL_TEXT) & whole, t.try_cast("decimal(38,0)").try_cast("bigint")))
 
 
 def extract_groups(text: Column, pattern: str, groups: int) -> list[Column]:

@@ -45,25 +45,20 @@ def group_count(df: DataFrame, keys: Sequence[str], counted: str, name: str = "c
     return df.filter(cond).groupBy(*keys).agg(F.count(counted).alias(name))
 
 
-def distinct_values(df: DataFrame, column: str, limit: int = 10_000) -> list:
-    """Sorted distinct non-null values of a column that becomes a set of output columns.
-
-    Fails beyond ``limit`` values rather than building an unbounded schema.
-    """
-    rows = df.select(column).filter(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values of {column}")
+def distinct_values(df: DataFrame, column: str) -> list:
+    """Sorted distinct non-null values of a column that becomes a set of output columns."""
+    rows = df.select(column).filter(F.col(column).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 
 def pivot_counts(df: DataFrame, index: str, pivot: str, value: str, values: Sequence | None = None,
-                 prefix: str = "", limit: int = 10_000) -> DataFrame:
+                 prefix: str = "") -> DataFrame:
     """One row per ``index`` and one column per ``pivot`` value holding the summed ``value``.
 
     Column names are ``prefix`` plus the value's text ('rating_' and 4.0 give
     'rating_4.0'). ``values`` defaults to the observed values, ascending.
     """
-    vals = list(values) if values is not None else distinct_values(df, pivot, limit)
+    vals = list(values) if values is not None else distinct_values(df, pivot)
     wide = df.groupBy(index).pivot(pivot, vals).agg(F.sum(value))
     return wide.toDF(index, *[prefix + str(v) for v in vals])
 

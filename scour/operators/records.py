@@ -173,16 +173,10 @@ def value_kinds(df: DataFrame, column: str = "record") -> DataFrame:
     return prof.withColumn("non_strings", F.col("lists") + F.col("numbers") + F.col("others"))
 
 
-def distinct_keys(df: DataFrame, column: str = "record", limit: int = 100_000) -> list[str]:
-    """The distinct keys of a record collection, sorted; fails beyond ``limit`` keys.
-
-    Used where the keys become output columns, so their number must stay small.
-    """
+def distinct_keys(df: DataFrame, column: str = "record") -> list[str]:
+    """The distinct keys of a record collection, sorted; they become output columns."""
     keys = df.select(F.explode(F.map_keys(F.col(column))).alias("k")).distinct()
-    got = [r.k for r in keys.limit(limit + 1).collect()]
-    if len(got) > limit:
-        raise ValueError(f"more than {limit} distinct keys; too many to become columns")
-    return sorted(got)
+    return sorted(r.k for r in keys.collect())
 
 
 def column_names_for_keys(keys: Sequence[str]) -> dict[str, str]:

@@ -7,39 +7,42 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scour.session import fresh_work_path
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def with_row_index(df: DataFrame, name: str = "index", start: int = 0) -> DataFrame:
+    """Number all rows from ``start`` on, each number once, in the order in which they are written.
+
+    The rows are written to the work folder first. A row's number is then its
+    place in its file plus the rows of earlier files, so it no longer depends on
+    how a plan would deal the rows out if it ran again.
+    """
+    path = fresh_work_path(df.sparkSession, "numbered")
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    offsets = file_offsets(stored, "_file").select("_file", "_offset")
+    return stored.join(F.broadcast(offsets), "_file").select(
+        *[quoted(c) for c in df.columns], (F.col("_offset") + F.col("_row") + F.lit(start)).alias(name))
+
+
 def with_global_ordinal(df: DataFrame, order: Sequence, name: str = "ordinal", start: int = 0,
                         partitions: int | None = None) -> DataFrame:
     """Add the 0-based (or ``start``-based) place of each row in ``order``.
 
-    The rows are range-partitioned and sorted within partitions, each row gets
-    its place inside its partition, and per-partition row counts (one row per
-    partition, a table bounded by the partition count and broadcast) supply
-    the offsets. No step holds more than one range partition, so a table of
-    any size is numbered without a single-partition window. Ties are numbered
-    in an arbitrary but consistent order.
+    The rows are range-partitioned, sorted within partitions and written once;
+    the files' row counts (one row per partition, broadcast) supply the offsets.
+    No step holds more than one range partition, so a table of any size is
+    numbered without a single-partition window. Ties are numbered in an
+    arbitrary order.
     """
     order = _cols(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_ = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    numbered = sorted_.select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    ).withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"),
-    )
-    return numbered.join(F.broadcast(offsets), "_pid").select(
-        *df.columns, (F.col("_off") + F.col("_local") + F.lit(start)).alias(name)
-    )
+    return with_row_index(df.repartitionByRange(n, *order).sortWithinPartitions(*order), name, start)
 
 
 def with_group_rank(df: DataFrame, group: Sequence[str], order: Sequence, name: str = "rank") -> DataFrame:

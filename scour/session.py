@@ -19,14 +19,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs keep their durable intermediate tables, streaming checkpoints and
     default outputs below it, so that on a cluster they land on storage every
     executor can reach and that survives the loss of any one machine. When the
-    setting is absent the session's warehouse folder (also shared storage on a
-    cluster) is used instead.
+    setting is absent the session's warehouse folder is used instead, but not a
+    machine-local one on a cluster, where each executor would write to its own disk.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get(WAREHOUSE_KEY, None)
         if not warehouse:
             raise RuntimeError(f"neither {CHECKPOINT_KEY} nor {WAREHOUSE_KEY} is set")
+        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors share; {warehouse} is local")
         root = warehouse.rstrip("/") + "/" + WAREHOUSE_SUBDIR
     return root.rstrip("/")
 

@@ -71,7 +71,8 @@ def parse_record(text: Column) -> Column:
 
     When a key occurs twice in one object the last value counts.
     """
-    return F.from_json(text, PARSED_TYPE, {"mode": "FAILFAST"})
+    blank = F.when(text.isNotNull(), F.raise_error(F.lit("a record text is empty")))
+    return F.coalesce(F.from_json(text, PARSED_TYPE, {"mode": "FAILFAST"}), blank)
 
 
 def parse_records(df: DataFrame, column: str = "record") -> DataFrame:

@@ -7,9 +7,14 @@ in file order) without a global sort or a single-partition window over rows.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scour.session import fresh_work_path
+
 METADATA_COLUMNS = (
     "adult", "belongs_to_collection", "budget", "genres", "homepage", "id", "imdb_id",
     "original_language", "original_title", "overview", "popularity", "poster_path",
@@ -102,18 +107,14 @@ def stored_index(df: DataFrame, name: str = "index") -> DataFrame:
     """Add the 0-based place of each row in stored order as column ``name``.
 
     Per-file row counts (one small row per file) are turned into file offsets
-    by a window over files, and joined back; AQE broadcasts that table when it
-    is small and shuffles otherwise.
+    by a window over files, and joined back. That table is written first, so that
+    its size is known when the join is planned: a small one is broadcast, and the
+    rows are not shuffled by file.
     """
     ordered = with_stored_order(df)
-    per_file = ordered.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_file.select(
-        "_file",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    path = fresh_work_path(df.sparkSession, "file_offsets")
+    file_row_offsets(df).coalesce(1).write.parquet(path)
+    offsets = df.sparkSession.read.schema("_file STRING, _n BIGINT, _offset BIGINT").parquet(path).drop("_n")
     cols = [c for c in df.columns]
     return ordered.join(offsets, "_file").select(
         (F.col("_offset") + F.col("_row")).alias(name), *cols
@@ -130,6 +131,11 @@ def file_row_offsets(df: DataFrame) -> DataFrame:
                    F.lit(0)).alias("_offset"))
 
 
+def readable_path(listed: str) -> str:
+    """A listed file path in the form that readers take: decoded, with glob characters escaped."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(listed))
+
+
 def index_range_reader(spark: SparkSession, offsets: DataFrame, schema: str, name: str = "index"):
     """A function ``(start, stop) -> DataFrame`` of rows with ``start <= index < stop``.
 
@@ -138,7 +144,7 @@ def index_range_reader(spark: SparkSession, offsets: DataFrame, schema: str, nam
     """
     def rows(start: int, stop: int) -> DataFrame:
         files = offsets.filter((F.col("_offset") < stop) & (F.col("_offset") + F.col("_n") > start))
-        paths = [r._file for r in files.select("_file").collect()]
+        paths = [readable_path(r._file) for r in files.select("_file").collect()]
         if not paths:
             return spark.createDataFrame([], f"{name} BIGINT, {schema}")
         df = with_stored_order(spark.read.schema(schema).parquet(*paths))
