@@ -9,8 +9,11 @@ from scour.functions.dates import strict_date
 from scour.functions.numbers import decimal_text, flag_equals, integer_text, strict, whole_number_text
 from scour.operators.profile import approx_distinct, conversion_counts, null_profile
 from scour.plans import inputs
+from scour.sources.sinks import default_target, read_table, write_table
 from scour.sources.tables import METADATA_COLUMNS
 
+FAILURES_TABLE = "metadata_conversion_failures"
+QUARANTINE_TABLE = "metadata_quarantine"
 KEEP_FLAG = ("adult", "False")
 DROP_FLAG = ("adult", "True")
 
@@ -92,14 +95,18 @@ def clean_film_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return clean_metadata(inputs.film_metadata(spark, folder))
 
 
-def metadata_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows whose adult flag is neither 'True' nor 'False', all raw fields, set aside."""
-    return quarantined_rows(inputs.film_metadata(spark, folder)).select(*METADATA_COLUMNS)
+def metadata_quarantine(spark: SparkSession, folder: str, target=None) -> DataFrame:
+    """Store rows whose adult flag is neither 'True' nor 'False', with all raw fields; returns the stored table."""
+    target = target or default_target(spark, folder, "film_metadata")
+    write_table(quarantined_rows(inputs.film_metadata(spark, folder)).select(*METADATA_COLUMNS), target, QUARANTINE_TABLE)
+    return read_table(spark, target, QUARANTINE_TABLE)
 
 
-def conversion_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Every kept metadata cell whose text fails to convert, with its raw text."""
-    return failed_cells(kept_rows(inputs.film_metadata(spark, folder)))
+def conversion_failures(spark: SparkSession, folder: str, target=None) -> DataFrame:
+    """Store every kept metadata cell whose text fails to convert, with its raw text; returns the stored table."""
+    target = target or default_target(spark, folder, "film_metadata")
+    write_table(failed_cells(kept_rows(inputs.film_metadata(spark, folder))), target, FAILURES_TABLE)
+    return read_table(spark, target, FAILURES_TABLE)
 
 
 def metadata_null_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,10 @@ RATINGS_SCHEMA = "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT
 RATINGS_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 
 # Text tokens that a CSV export uses for a missing value.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>")
+CSV_NULL_TOKENS = (
+    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
 
 
 def read_film_metadata(spark: SparkSession, path: str) -> DataFrame:
@@ -104,27 +107,34 @@ def with_stored_order(df: DataFrame) -> DataFrame:
 
 
 def stored_index(df: DataFrame, name: str = "index") -> DataFrame:
-    """Add the 0-based place of each row in stored order as column ``name``.
+    """Add the 0-based place of each row in stored order as column ``name``, to a fresh Parquet scan."""
+    return index_in_files(with_stored_order(df), name)
+
+
+def index_in_files(rows: DataFrame, name: str = "index") -> DataFrame:
+    """Replace ``_file`` and ``_row`` by ``name``, the row's 0-based place with files in name order.
 
     Per-file row counts (one small row per file) are turned into file offsets
     by a window over files, and joined back. That table is written first, so that
     its size is known when the join is planned: a small one is broadcast, and the
     rows are not shuffled by file.
     """
-    ordered = with_stored_order(df)
-    path = fresh_work_path(df.sparkSession, "file_offsets")
-    file_row_offsets(df).coalesce(1).write.parquet(path)
-    offsets = df.sparkSession.read.schema("_file STRING, _n BIGINT, _offset BIGINT").parquet(path).drop("_n")
-    cols = [c for c in df.columns]
-    return ordered.join(offsets, "_file").select(
-        (F.col("_offset") + F.col("_row")).alias(name), *cols
-    )
+    path = fresh_work_path(rows.sparkSession, "file_offsets")
+    offsets_of_files(rows).coalesce(1).write.parquet(path)
+    offsets = rows.sparkSession.read.schema("_file STRING, _n BIGINT, _offset BIGINT").parquet(path).drop("_n")
+    cols = [c for c in rows.columns if c not in ("_file", "_row")]
+    return rows.join(offsets, "_file").select((F.col("_offset") + F.col("_row")).alias(name), *cols)
 
 
 def file_row_offsets(df: DataFrame) -> DataFrame:
     """Per file of a fresh Parquet scan: ``_file``, its row count ``_n`` and ``_offset``,
     the number of rows in files before it in path order (one small row per file)."""
-    per_file = with_stored_order(df).groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    return offsets_of_files(with_stored_order(df))
+
+
+def offsets_of_files(rows: DataFrame) -> DataFrame:
+    """:func:`file_row_offsets` of rows that carry ``_file``."""
+    per_file = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     return per_file.select(
         "_file", "_n",
         F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
