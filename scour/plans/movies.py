@@ -11,6 +11,7 @@ from scour.functions.money import money_token, prepare_money_text, token_to_doll
 from scour.functions.numbers import epoch_seconds_to_timestamp
 from scour.operators.combine import join_with_suffixes, left_join_on_key, pivot_counts
 from scour.operators.profile import constant_columns, conversion_counts, null_profile, value_counts
+from scour.operators.records import keys_match
 from scour.operators.tables import fill_nulls, zero_filled
 from scour.plans import inputs
 from scour.plans import metadata as M
@@ -154,6 +155,29 @@ def unmatched_wiki_films(spark: SparkSession, folder: str) -> DataFrame:
     return films.join(ids, "imdb_id", "left_anti").select("imdb_id", "source_file", "position", "title", "url")
 
 
+def wiki_record_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw record's end: the rule that dropped it, the record it lost to, or its rows in the movies table."""
+    records = inputs.wiki_records(spark, folder)
+    keys = F.json_object_keys("record")
+    dropped = (F.when(~keys_match(keys, any_of=W.DIRECTOR_KEYS), "no_director")
+               .when(~keys_match(keys, all_of=(W.LINK_KEY,)), "no_imdb_link")
+               .when(~keys_match(keys, none_of=(W.EPISODES_KEY,)), "series"))
+    judged = W.with_imdb_id(records).select("source_file", "position", "imdb_id", dropped.alias("_dropped"))
+    first = W.first_film_records(records).select(
+        F.col("imdb_id").alias("_id"), F.col("source_file").alias("_file"), F.col("position").alias("_position"))
+    rows = matched_pairs(_films(spark, folder), _meta(spark, folder)).groupBy("source_file", "position").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    traced = judged.join(first, F.col("_dropped").isNull() & F.col("imdb_id").eqNullSafe(F.col("_id")), "left") \
+        .join(rows, ["source_file", "position"], "left")
+    lost = F.col("_dropped").isNull() & ((F.col("_file") != F.col("source_file")) | (F.col("_position") != F.col("position")))
+    return traced.select(
+        "source_file", "position", "imdb_id",
+        F.coalesce("_dropped", F.when(lost, "duplicate").when(F.col("_rows").isNull(), "unmatched").otherwise("loaded"))
+        .alias("outcome"),
+        F.when(lost, F.col("_file")).alias("kept_file"), F.when(lost, F.col("_position")).alias("kept_position"),
+        F.coalesce("_rows", F.lit(0)).alias("movies_rows"))
+
+
 def unmatched_metadata_films(spark: SparkSession, folder: str) -> DataFrame:
     """Kept metadata rows whose IMDb id matches no cleaned film."""
     meta = _meta(spark, folder)
