@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scour.functions import patterns as P
+from scour.functions.numbers import ascii_digits
+
 
 def _month_number(name: Column) -> Column:
     """'July' -> '07'; NULL for anything that is not a full English month name."""
@@ -28,6 +30,7 @@ def _ymd(y: Column, m: Column, d: Column) -> Column:
 def token_to_date(token: Column) -> Column:
     """Calendar date of a token: month-day-year and numeric shapes give that day,
     month-year the first of the month, a bare year 1 January; impossible dates NULL."""
+    token = ascii_digits(token)
     starts_alpha = token.rlike("^[A-Za-z]")
     month = _month_number(F.regexp_extract(token, "^([A-Za-z]+)", 1))
     year_last = F.substring(token, -4, 4)

@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scour.functions import patterns as P
+from scour.functions.numbers import ascii_digits
 
 
 def _group(text: Column, i: int) -> Column:
-    g = (F.nullif(F.regexp_extract(text, P.DURATION, i), F.lit(""))).try_cast("double")
+    g = ascii_digits(F.nullif(F.regexp_extract(text, P.DURATION, i), F.lit(""))).try_cast("double")
     return F.coalesce(g, F.lit(0.0))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scour.functions import patterns as P
+from scour.functions.numbers import ascii_digits
 
 
 def collapse_range(text: Column) -> Column:
@@ -46,6 +47,7 @@ def token_to_dollars(token: Column) -> Column:
     1e6 or 1e9; grouped-digit amounts lose '$' and commas but keep dots, so
     '$1.234' reads as 1.234 and '$1.234.567' does not read at all (NULL).
     """
+    token = ascii_digits(token)
     scaled = (F.regexp_replace(token, "\\$|" + P.WS + "|[a-zA-Z]", "")).try_cast("double")
     grouped = F.regexp_replace(F.regexp_replace(token, "[$,]", ""), P.WS, "")
     plain = F.when(grouped.rlike(P.DECIMAL_TEXT), grouped.try_cast("double"))

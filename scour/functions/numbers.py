@@ -6,6 +6,8 @@ bad cell never stops a job; the caller counts such cells separately.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ def trim_ws(text: Column) -> Column:
     return F.regexp_replace(text, "^" + P.WS + "+|" + P.WS + "+$", "")
 
 
+@lru_cache(maxsize=1)
+def _other_digits() -> str:
+    """Every decimal digit beyond ASCII."""
+    return "".join(c for c in map(chr, range(0x80, 0x110000)) if c.isdecimal())
+
+
+def ascii_digits(text: Column) -> Column:
+    """Digits of any script as the ASCII digits of equal value; other characters stay."""
+    others = _other_digits()
+    plain = "".join(str(int(c)) for c in others)
+    return F.when(text.rlike(r"[\p{Nd}&&[^0-9]]"), F.translate(text, others, plain)).otherwise(text)
+
+
 def integer_text(text: Column) -> Column:
     """Integer text to BIGINT; anything else (fractions, separators, words) is NULL."""
     t = trim_ws(text)

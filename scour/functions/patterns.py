@@ -8,7 +8,8 @@ specified:
   Java's does not, so ``WS`` spells the Python class out.
 * Python's ``.`` stops only at ``\\n``; Java's also stops at ``\\r`` and other line
   ends unless ``(?d)`` (UNIX_LINES) is on, so every pattern that uses ``.`` sets it.
-* Digits are ASCII ``[0-9]``.
+* Python's ``\\d`` matches digits of any script, spelled ``\\p{Nd}`` here; conversions
+  turn them into ASCII digits first.
 * Case-insensitive patterns use ``(?iu)`` so case folding is Unicode-aware.
 """
 
@@ -25,16 +26,16 @@ IMDB_ID = "tt[0-9]{7}"
 MONEY_RANGE = "(?d)\\$.*[-—–](?![a-z])"
 
 # Citation markers such as "[3]" and the white space after them.
-CITATION = "\\[[0-9]+\\]" + WS + "*"
+CITATION = "\\[\\p{Nd}+\\]" + WS + "*"
 
 # "$123.4 million" / "$1 billion", also the misspellings "millon" / "billon".
-MONEY_WORD = "\\$" + WS + "*[0-9]+\\.?[0-9]*" + WS + "*[mb]illi?on"
+MONEY_WORD = "\\$" + WS + "*\\p{Nd}+\\.?\\p{Nd}*" + WS + "*[mb]illi?on"
 # "$123,456,789" or "$123.456.789", unless a scale word follows.
-MONEY_DIGITS = "\\$" + WS + "*[0-9]{1,3}(?:[,.][0-9]{3})+(?!" + WS + "[mb]illion)"
+MONEY_DIGITS = "\\$" + WS + "*\\p{Nd}{1,3}(?:[,.]\\p{Nd}{3})+(?!" + WS + "[mb]illion)"
 # Leftmost amount of either form, the word form preferred at one start.
 MONEY_TOKEN = "(?iu)(" + MONEY_WORD + "|" + MONEY_DIGITS + ")"
-MONEY_MILLION = "(?iu)^\\$" + WS + "*[0-9]+\\.?[0-9]*" + WS + "*milli?on"
-MONEY_BILLION = "(?iu)^\\$" + WS + "*[0-9]+\\.?[0-9]*" + WS + "*billi?on"
+MONEY_MILLION = "(?iu)^\\$" + WS + "*\\p{Nd}+\\.?\\p{Nd}*" + WS + "*milli?on"
+MONEY_BILLION = "(?iu)^\\$" + WS + "*\\p{Nd}+\\.?\\p{Nd}*" + WS + "*billi?on"
 MONEY_GROUPED = "(?iu)^" + MONEY_DIGITS
 
 # The twelve English month names, January first.
@@ -45,14 +46,14 @@ MONTHS = (
 _MONTH = "(?:" + "|".join(MONTHS) + ")"
 # Release-date shapes, tried in this order at each position:
 #   "July 14, 1996" (day 10-39), "1996-07-14" (any separators), "July 1996", "1996".
-DATE_MONTH_DAY_YEAR = _MONTH + WS + "[123][0-9]," + WS + "[0-9]{4}"
-DATE_NUMERIC = "[0-9]{4}.[01][0-9].[123][0-9]"
-DATE_MONTH_YEAR = _MONTH + WS + "[0-9]{4}"
-DATE_YEAR = "[0-9]{4}"
+DATE_MONTH_DAY_YEAR = _MONTH + WS + "[123]\\p{Nd}," + WS + "\\p{Nd}{4}"
+DATE_NUMERIC = "\\p{Nd}{4}.[01]\\p{Nd}.[123]\\p{Nd}"
+DATE_MONTH_YEAR = _MONTH + WS + "\\p{Nd}{4}"
+DATE_YEAR = "\\p{Nd}{4}"
 DATE_TOKEN = "(?d)(" + "|".join([DATE_MONTH_DAY_YEAR, DATE_NUMERIC, DATE_MONTH_YEAR, DATE_YEAR]) + ")"
 
 # Running time: "1 hr 30 min" (groups 1 and 2) or "102 min" (group 3).
-DURATION = "([0-9]+)" + WS + "*ho?u?r?s?" + WS + "*([0-9]*)|([0-9]+)" + WS + "*m"
+DURATION = "(\\p{Nd}+)" + WS + "*ho?u?r?s?" + WS + "*(\\p{Nd}*)|(\\p{Nd}+)" + WS + "*m"
 
 # A plain decimal number, optionally signed, with an optional exponent.
 DECIMAL_TEXT = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scour.functions import json_values as J
 from scour.functions.dates import date_token, token_to_date
+from scour.functions.literals import names_in_literal
 from scour.functions.money import money_token, prepare_money_text, token_to_dollars
 from scour.functions.numbers import epoch_seconds_to_timestamp
 from scour.operators.combine import join_with_suffixes, left_join_on_key, pivot_counts
@@ -101,6 +102,25 @@ def fill_audit(pairs: DataFrame) -> DataFrame:
     return out
 
 
+def film_genres(movies: DataFrame) -> DataFrame:
+    """(movieId, genre) of every film with a kaggle_id: each genre of any of its rows once, or one null."""
+    films = movies.filter(F.col("kaggle_id").isNotNull())
+    named = films.select("genres").distinct().select("genres", names_in_literal("genres").alias("names"))
+    each = films.join(named, "genres", "left").select(F.col("kaggle_id").alias("movieId"), F.explode_outer("names").alias("genre"))
+    return each.groupBy("movieId").agg(F.collect_set("genre").alias("genres")).select("movieId", F.explode_outer("genres").alias("genre"))
+
+
+def genre_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(genre, rating, count, films): ratings of each value given to films of each genre.
+
+    Ratings are counted per film before they meet its genres, so the join sees one
+    row for each film and rating value however many ratings there are.
+    """
+    per_film = RT.rating_counts(ratings).filter(F.col("count") > 0)
+    return per_film.join(film_genres(movies), "movieId").groupBy("genre", "rating").agg(
+        F.sum("count").alias("count"), F.count(F.lit(1)).alias("films"))
+
+
 # Jobs taking (spark, folder).
 
 def _films(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +148,11 @@ def movies_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return enriched_movies(build_movies(spark, folder), inputs.user_ratings(spark, folder))
 
 
+def genre_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating histogram of every genre of the movies table; films without one fall under null."""
+    return genre_counts(build_movies(spark, folder), inputs.user_ratings(spark, folder))
+
+
 def reconciliation_fill_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How the zero-fill rule resolved runtime, budget and revenue across the merged rows."""
     return fill_audit(matched_pairs(_films(spark, folder), _meta(spark, folder)))

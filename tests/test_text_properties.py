@@ -21,7 +21,7 @@ FRAGMENTS = ["$", "US$", "$ ", "$ ", "1", "12", "123", "1,234", "1.234", ",567"
              " million", " Million", "million", " billion", " millon", " billon", "–", "-", "—", " (", ")",
              "[1]", "[23] ", " ", " ", "\n", "est.", "re-release", "£", "€5", " to ", "1990-91",
              "July", "February", " 14, ", " 4, ", "1996", "2005-07-14", "1996/07/04", "14 July 1996", ",",
-             " hour", " hours", "h", " min", "m", " minutes", "hr", "2", "30", "90", " Minutes", "TBA", "e3", "+"]
+             " hour", " hours", "h", " min", "m", " minutes", "hr", "2", "30", "90", " Minutes", "TBA", "e3", "+", "١٢", "٣", "१९९६", "𝟗"]
 
 
 def texts(n, seed):
