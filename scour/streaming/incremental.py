@@ -1,11 +1,9 @@
 """Incremental maintenance of stored tables as new input files arrive.
 
 Both jobs consume new files through a file stream, whose checkpoint records
-which files were applied, and keep their stored table in versions: a
-micro-batch writes the complete new version as partition ``epoch=<id>`` and
-readers take the newest. A retried batch rewrites its own version from the
-previous one, so applying a batch twice or rerunning after a stop changes
-nothing.
+which files were applied. What a batch changes is stored as a part of its own
+and combined on reading (see :mod:`scour.streaming.files`), so applying a batch
+twice or rerunning after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -19,142 +17,96 @@ from scour.plans import movies as MV
 from scour.plans import ratings as RT
 from scour.plans import wiki as W
 from scour.sources.tables import METADATA_SCHEMA, RATINGS_SCHEMA
-from scour.streaming.files import job_root, latest_per_key, read_epochs, run_available, stream_path, write_epoch
+from scour.streaming.files import MERGE_EVERY, BatchStore, job_root, latest_per_key, run_available, stream_path
 from scour.streaming.streams import COUNTS_SCHEMA, first_records_stream
 
-STATE_SCHEMA = "wiki_epoch BIGINT, meta_epoch BIGINT, kept STRING"
-# Buckets of the stored movies table; a refresh rewrites only buckets holding changed films.
-MOVIE_BUCKETS = 64
+STATE_SCHEMA = "job STRING, wiki_epoch BIGINT, meta_epoch BIGINT, kept STRING"
 
 
-def _versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return read_epochs(spark, path, schema)
+def summed_counts(rows: DataFrame) -> DataFrame:
+    """Counts of several batches added up by film and rating value."""
+    return rows.groupBy("movieId", "rating").agg(F.sum("count").alias("count"), F.max("epoch").alias("epoch"))
 
 
-def latest_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest stored version (optionally the newest older than ``before``)."""
-    v = _versions(spark, path, schema)
-    if before is not None:
-        v = v.filter(F.col("epoch") < before)
-    newest = v.agg(F.max("epoch")).collect()[0][0]
-    if newest is None:
-        return v.limit(0).drop("epoch")
-    return v.filter(F.col("epoch") == newest).drop("epoch")
-
-
-def merge_counts(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Stored (movieId, rating, count) plus a batch's counts, key by key."""
-    keys = ["movieId", "rating"]
-    s = stored.withColumnRenamed("count", "_s")
-    d = delta.withColumnRenamed("count", "_d")
-    return s.join(d, keys, "full_outer").select(
-        *keys, (F.coalesce("_s", F.lit(0)) + F.coalesce("_d", F.lit(0))).alias("count"))
-
-
-def fold_rating_batches(spark: SparkSession, source: str, root: str,
-                        files_per_trigger: int | None = None) -> DataFrame:
-    """Fold each new batch of rating files into the stored counts; returns the current counts."""
-    counts_path = root + "/counts"
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        stored = latest_version(spark, counts_path, COUNTS_SCHEMA, before=epoch)
-        write_epoch(merge_counts(stored, RT.rating_counts(batch)), counts_path, epoch)
-
+def fold_rating_batches(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None,
+                        merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Add each new batch of rating files to the stored counts; returns the current counts."""
+    store = BatchStore(spark, root + "/counts", COUNTS_SCHEMA, summed_counts, merge_every)
     reader = spark.readStream.schema(RATINGS_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(stream_path(source))
-    run_available(stream.writeStream.foreachBatch(apply), root + "/checkpoint")
-    return latest_version(spark, counts_path, COUNTS_SCHEMA)
+    run_available(stream.writeStream.foreachBatch(
+        lambda ratings, epoch: store.add(RT.rating_counts(ratings), epoch)), root + "/checkpoint")
+    return store.rows().drop("epoch")
 
 
-def rating_counts_merge(spark: SparkSession, folder: str, root: str | None = None,
-                        files_per_trigger: int | None = None) -> DataFrame:
+def rating_counts_merge(spark: SparkSession, folder: str, root: str | None = None, files_per_trigger: int | None = None,
+                        merge_every: int = MERGE_EVERY) -> DataFrame:
     """Stored per-film, per-value counts covering every applied ratings batch exactly once."""
     source = inputs.table_path(folder, inputs.RATINGS)
     root = root or job_root(spark, "rating_counts_merge", source)
-    return fold_rating_batches(spark, source, root, files_per_trigger)
+    return fold_rating_batches(spark, source, root, files_per_trigger, merge_every)
+
 
+def all_rows(rows: DataFrame) -> DataFrame:
+    """Keep the rows of all batches."""
+    return rows
 
-def _bucket(buckets: int, col: str = "imdb_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets))
 
+def latest_films(rows: DataFrame) -> DataFrame:
+    """All rows that each film's last batch stored."""
+    last = rows.groupBy("imdb_id").agg(F.max("epoch").alias("epoch"))
+    return rows.join(last, ["imdb_id", "epoch"], "left_semi")
 
-def _collect_metadata(spark: SparkSession, source: str, root: str, files_per_trigger: int | None) -> None:
+
+def _collect_metadata(spark: SparkSession, source: str, root: str, files_per_trigger: int | None) -> DataFrame:
+    """All metadata rows that arrived, with the batch they came in."""
     reader = spark.readStream.schema(METADATA_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(stream_path(source))
-    path = root + "/metadata"
-    run_available(stream.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, path, epoch)),
-                  root + "/metadata_checkpoint")
+    store = BatchStore(spark, root + "/rows", METADATA_SCHEMA, all_rows)
+    run_available(reader.parquet(stream_path(source)).writeStream.foreachBatch(store.add), root + "/checkpoint")
+    return store.rows()
 
 
 def refresh_movies(spark: SparkSession, wiki_source: str, metadata_source: str, root: str,
-                   files_per_trigger: int | None = None, buckets: int = MOVIE_BUCKETS) -> DataFrame:
+                   files_per_trigger: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
     """Bring the stored movies table up to date with new record files and metadata rows.
 
-    New record files update the first record kept per IMDb id; new metadata
-    files are appended per epoch. Films whose kept record changed and ids of
-    new metadata rows mark their buckets as changed; if the set of fields
-    surviving the sparse-field rule changed, every bucket is. Only changed
-    buckets of the stored table are recomputed and replaced, so rows of other
-    films stay in place, and a rerun without new files writes nothing.
-    ``buckets`` must stay the same for one ``root``; more buckets mean smaller
-    rewrites per changed film.
+    Films whose kept record changed, and those that new metadata rows name, are merged
+    again and stored as a part of their own, which takes the place of their earlier rows;
+    the files of other films stay. Every film is merged again only if the set of fields
+    that survive the sparse-field rule changed. A rerun without new files parses and
+    writes nothing.
     """
-    state_path = root + "/refresh_state"
-    state_log = read_epochs(spark, state_path, STATE_SCHEMA)
-    last_version = state_log.agg(F.max("epoch")).collect()[0][0]
-    last = state_log.filter(F.col("epoch") == last_version).collect() if last_version is not None else []
-    last_wiki, last_meta, last_kept = (last[0].wiki_epoch, last[0].meta_epoch, last[0].kept) if last else (-1, -1, None)
-
-    first_records_stream(spark, wiki_source, root + "/wiki", files_per_trigger)
-    _collect_metadata(spark, metadata_source, root, files_per_trigger)
-    kept_log = read_epochs(spark, root + "/wiki/kept_updates", "imdb_id STRING, source_file STRING, "
-                                                               "position BIGINT, record STRING")
-    meta_log = read_epochs(spark, root + "/metadata", METADATA_SCHEMA)
-    wiki_epoch = kept_log.agg(F.max("epoch")).collect()[0][0]
-    meta_epoch = meta_log.agg(F.max("epoch")).collect()[0][0]
-    wiki_epoch = -1 if wiki_epoch is None else wiki_epoch
-    meta_epoch = -1 if meta_epoch is None else meta_epoch
-
-    kept_records = latest_per_key(kept_log, ["imdb_id"]).select("imdb_id", "source_file", "position", "record")
-    films_raw = W.clean_fields(W.parsed(kept_records))
-    kept = W.kept_fields(films_raw)
-    kept_text = ",".join(sorted(kept))
-    movies_path = root + "/movies"
-
-    if kept_text != last_kept:
-        changed = None
-    else:
-        ids = kept_log.filter(F.col("epoch") > last_wiki).select("imdb_id") \
-            .unionByName(meta_log.filter(F.col("epoch") > last_meta).select("imdb_id"))
-        changed = ids.filter(F.col("imdb_id").isNotNull()).select(_bucket(buckets).alias("bucket")).distinct()
-    if changed is None or changed.limit(1).count() > 0:
-        films = W.typed_films(films_raw, kept).withColumn("bucket", _bucket(buckets))
-        meta = M.clean_metadata(meta_log.drop("epoch")).withColumn("bucket", _bucket(buckets))
-        if changed is not None:
-            films = films.join(changed, "bucket", "left_semi")
-            meta = meta.join(changed, "bucket", "left_semi")
-        rows = MV.merged_movies(films.drop("bucket"), meta.drop("bucket")).withColumn("bucket", _bucket(buckets))
-        (rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(movies_path))
-    if (wiki_epoch, meta_epoch, kept_text) != (last_wiki, last_meta, last_kept):
-        new_state = spark.createDataFrame([(wiki_epoch, meta_epoch, kept_text)], STATE_SCHEMA)
-        write_epoch(new_state, state_path, 0 if last_version is None else last_version + 1)
-    return stored_movies(spark, movies_path)
-
-
-def stored_movies(spark: SparkSession, path: str) -> DataFrame:
-    """The stored movies table without its bucket column (empty before the first film matched)."""
-    return spark.read.schema(MV.MOVIES_SCHEMA + ", bucket BIGINT").parquet(path).select(*MV.MOVIES_COLUMNS)
-
-
-def movies_refresh(spark: SparkSession, folder: str, root: str | None = None,
-                   files_per_trigger: int | None = None, buckets: int = MOVIE_BUCKETS) -> DataFrame:
+    states = BatchStore(spark, root + "/state", STATE_SCHEMA, latest_per_key(["job"]), merge_every)
+    movies = BatchStore(spark, root + "/movies", MV.MOVIES_SCHEMA, latest_films, merge_every)
+    last = states.rows().first()
+    applied = (last.wiki_epoch, last.meta_epoch) if last else (-1, -1)
+
+    records = first_records_stream(spark, wiki_source, root + "/wiki", files_per_trigger)
+    metadata = _collect_metadata(spark, metadata_source, root + "/metadata", files_per_trigger)
+    arrived = tuple(rows.agg(F.coalesce(F.max("epoch"), F.lit(-1))).first()[0] for rows in (records, metadata))
+    if arrived != applied:
+        films = W.clean_fields(W.parsed(records.drop("epoch")))
+        kept = W.kept_fields(films)
+        fields = ",".join(sorted(kept))
+        typed, meta = W.typed_films(films, kept), M.clean_metadata(metadata.drop("epoch"))
+        if last and fields == last.kept:
+            changed = records.filter(F.col("epoch") > applied[0]).select("imdb_id").union(
+                metadata.filter(F.col("epoch") > applied[1]).select("imdb_id")).distinct()
+            typed, meta = (rows.join(changed, "imdb_id", "left_semi") for rows in (typed, meta))
+        version = last.epoch + 1 if last else 0
+        movies.add(MV.merged_movies(typed, meta), version)
+        states.add(spark.createDataFrame([("movies", *arrived, fields)], STATE_SCHEMA), version)
+    return movies.rows().select(*MV.MOVIES_COLUMNS)
+
+
+def movies_refresh(spark: SparkSession, folder: str, root: str | None = None, files_per_trigger: int | None = None,
+                   merge_every: int = MERGE_EVERY) -> DataFrame:
     """The stored movies table after applying all record and metadata files that arrived."""
     wiki_source = inputs.table_path(folder, inputs.WIKI)
     root = root or job_root(spark, "movies_refresh", wiki_source)
     return refresh_movies(spark, wiki_source, inputs.table_path(folder, inputs.METADATA), root, files_per_trigger,
-                          buckets)
+                          merge_every)

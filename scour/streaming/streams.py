@@ -17,7 +17,7 @@ from scour.plans import ratings as RT
 from scour.plans import wiki as W
 from scour.sources.records import RECORD_SCHEMA
 from scour.sources.tables import RATINGS_SCHEMA
-from scour.streaming.files import job_root, latest_per_key, read_epochs, run_available, stream_path, write_epoch
+from scour.streaming.files import BatchStore, job_root, latest_per_key, run_available, stream_path
 
 COUNTS_SCHEMA = "movieId BIGINT, rating DOUBLE, count BIGINT"
 KEPT_SCHEMA = "imdb_id STRING, source_file STRING, position BIGINT, record STRING"
@@ -35,17 +35,12 @@ def running_rating_counts(spark: SparkSession, source: str, root: str,
     """Keep per-film, per-value counts current from a ratings file stream.
 
     A streaming aggregation holds the running counts in its state store; each
-    micro-batch emits the counts it changed, stored as that epoch's update.
-    The current counts are each key's latest update.
+    micro-batch emits the counts it changed, and each key's last one is current.
     """
-    ratings = _ratings_stream(spark, source, files_per_trigger)
-    counts = RT.rating_counts(ratings)
-    updates = root + "/updates"
-    builder = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, epoch: write_epoch(df, updates, epoch))
-    run_available(builder, root + "/checkpoint")
-    return latest_per_key(read_epochs(spark, updates, COUNTS_SCHEMA), ["movieId", "rating"]).select(
-        "movieId", "rating", "count")
+    counts = RT.rating_counts(_ratings_stream(spark, source, files_per_trigger))
+    store = BatchStore(spark, root + "/counts", COUNTS_SCHEMA, latest_per_key(["movieId", "rating"]))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(store.add), root + "/checkpoint")
+    return store.rows().drop("epoch")
 
 
 def ratings_histogram_stream(spark: SparkSession, folder: str, root: str | None = None,
@@ -76,26 +71,19 @@ def ratings_load_stream(spark: SparkSession, folder: str, root: str | None = Non
 
 def first_records_stream(spark: SparkSession, source: str, root: str,
                          files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the first film record per IMDb id from a stream of record files.
+    """Keep the first film record per IMDb id from a stream of record files, with the batch it came in (``epoch``).
 
-    A streaming grouped ``min_by`` over (source_file, position) replaces a kept
-    record when an earlier one arrives, whatever the arrival order; changed
-    ids are stored per epoch and the current table is each id's latest row.
+    Each micro-batch stores its own first records; the first of those by
+    (source_file, position) is current, whatever the arrival order. No text is held in
+    streaming state.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    records = reader.parquet(stream_path(source))
-    films = W.with_imdb_id(W.film_rows(records)).select("imdb_id", "source_file", "position", "record")
-    first = films.groupBy("imdb_id").agg(
-        F.min_by(F.struct("source_file", "position", "record"), F.struct("source_file", "position")).alias("f"))
-    kept = first.select("imdb_id", "f.source_file", "f.position", "f.record")
-    updates = root + "/kept_updates"
-    builder = kept.writeStream.outputMode("update").foreachBatch(
-        lambda df, epoch: write_epoch(df, updates, epoch))
-    run_available(builder, root + "/checkpoint")
-    return latest_per_key(read_epochs(spark, updates, KEPT_SCHEMA), ["imdb_id"]).select(
-        "imdb_id", "source_file", "position", "record")
+    store = BatchStore(spark, root + "/kept", KEPT_SCHEMA, W.first_per_id)
+    run_available(reader.parquet(stream_path(source)).writeStream.foreachBatch(
+        lambda records, epoch: store.add(W.first_film_records(records), epoch)), root + "/checkpoint")
+    return store.rows()
 
 
 def typed_from_kept(kept: DataFrame) -> DataFrame:
@@ -109,4 +97,4 @@ def wiki_films_stream(spark: SparkSession, folder: str, root: str | None = None,
     """The typed, deduplicated film table maintained from a stream of record files."""
     source = inputs.table_path(folder, inputs.WIKI)
     root = root or job_root(spark, "wiki_films_stream", source)
-    return typed_from_kept(first_records_stream(spark, source, root, files_per_trigger))
+    return typed_from_kept(first_records_stream(spark, source, root, files_per_trigger).drop("epoch"))
