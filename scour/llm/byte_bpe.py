@@ -183,6 +183,38 @@ def _vocabulary(content: bytes) -> tuple[Merges, list[bytes], np.ndarray]:
     return Merges(ranks), tokens, np.array([len(t) for t in tokens])
 
 
+def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: bytes, kept: list[str], text: str, ids: str, ends: str) -> Iterator[pa.RecordBatch]:
+    """Batches of the columns ``kept``, the tokens of ``text`` and the byte offset after each."""
+    cache, _, sizes = _vocabulary(ranks)
+    for batch in batches:
+        for run in runs(batch.column(text)):
+            raw = run.data.tobytes()
+            at, rows = pieces(run)
+            cuts = [*at.tolist(), len(raw)]
+            found = [cache[raw[a:b]] for a, b in zip(cuts, cuts[1:])]
+            counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            tokens = np.frombuffer(b"".join(found), np.int32)
+            offsets = np.append(0, np.cumsum(counts))[rows]
+            stops = np.append(0, np.cumsum(sizes[tokens]))
+            within = stops[1:] - np.repeat(run.starts[:-1], np.diff(offsets))
+            part = batch.slice(run.first, run.rows)
+            yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + [_lists(tokens, offsets), _lists(within, offsets)], names=[*kept, ids, ends])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: bytes, kept: list[str], ids: str, decoded: str) -> Iterator[pa.RecordBatch]:
+    """Batches of the columns ``kept`` and the bytes that the tokens in ``ids`` stand for."""
+    _, tokens, _ = _vocabulary(ranks)
+    for batch in batches:
+        for first in range(0, batch.num_rows, 256):
+            part = batch.slice(first, 256)
+            texts = [b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in part.column(ids)]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(texts, pa.binary())], names=[*kept, decoded])
+
+
 def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids", ends: str = "ends") -> DataFrame:
     """Add ``ids``, the tokens of each whole text, and ``ends``, the byte offset in the text after each token.
 
@@ -192,47 +224,30 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids", en
     kept = [c for c in df.columns if c not in (ids, ends)]
     shared = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, whose size does not grow with the data
     schema = df.select(*kept).schema.add(ids, ArrayType(IntegerType())).add(ends, ArrayType(IntegerType()))
-
-    def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, _, sizes = _vocabulary(shared.value)
-        for batch in batches:
-            for run in runs(batch.column(text)):
-                raw = run.data.tobytes()
-                at, rows = pieces(run)
-                cuts = [*at.tolist(), len(raw)]
-                found = [cache[raw[a:b]] for a, b in zip(cuts, cuts[1:])]
-                counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
-                tokens = np.frombuffer(b"".join(found), np.int32)
-                offsets = np.append(0, np.cumsum(counts))[rows]
-                stops = np.append(0, np.cumsum(sizes[tokens]))
-                within = stops[1:] - np.repeat(run.starts[:-1], np.diff(offsets))
-                part = batch.slice(run.first, run.rows)
-                yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + [lists(tokens, offsets), lists(within, offsets)], names=[*kept, ids, ends])
-
-    return df.select(*kept).mapInArrow(encoded, schema)
+    return df.select(*kept).mapInArrow(lambda batches: _encoded(batches, shared.value, kept, text, ids, ends), schema)
 
 
 def decode(df: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add ``decoded``, the bytes that the tokens in ``ids`` stand for; null ids give empty bytes."""
     kept = [c for c in df.columns if c != decoded]
     shared = df.sparkSession.sparkContext.broadcast(ranks)
+    return df.select(*kept).mapInArrow(lambda batches: _decoded(batches, shared.value, kept, ids, decoded), df.select(*kept).schema.add(decoded, "binary"))
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, tokens, _ = _vocabulary(shared.value)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                texts = [b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in part.column(ids)]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(texts, pa.binary())], names=[*kept, decoded])
 
-    return df.select(*kept).mapInArrow(joined, df.select(*kept).schema.add(decoded, "binary"))
+def tokenized(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Replace ``text`` by its tokens ``ids``, their number, and digests of the ids and of the text decoded from them.
+
+    Texts are encoded and decoded in one pass, so a task needs one Python worker.
+    Existing columns named like the new ones are replaced.
+    """
+    kept = [c for c in docs.columns if c not in ("text", "ids", "ends", "decoded", "n_tokens", "ids_sha256", "decoded_sha256")]
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = _encoded(batches, shared.value, kept, "text", "ids", "ends")
+        return _decoded(encoded, shared.value, [*kept, "ids"], "ids", "decoded")
 
-def tokenized(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Replace ``text`` by its tokens ``ids``, their number, and digests of the ids and of the text decoded from them."""
-    both = decode(encode(docs, ranks).drop("text", "ends"), ranks)
-    return both.select(*(c for c in both.columns if c != "decoded"), F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    schema = docs.select(*kept).schema.add("ids", ArrayType(IntegerType())).add("decoded", "binary")
+    return docs.select(*kept, "text").mapInArrow(both, schema).select(
+        *kept, "ids", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

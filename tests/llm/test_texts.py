@@ -36,6 +36,11 @@ def test_tokens_equal_the_regular_expression_and_merges(spark):
         text = texts[row.doc_id] or ""
         assert row.ids == library.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode() and (row.ends or [0])[-1] == len(text.encode())
+    digest = lambda value: hashlib.sha256(value.encode()).hexdigest()
+    for row in byte_bpe.tokenized(docs(spark, texts), content).collect():
+        want = library.encode_ordinary(texts[row.doc_id] or "")
+        assert (row.n_tokens, row.ids, row.ids_sha256) == (len(want), want, digest(",".join(map(str, want))))
+        assert row.decoded_sha256 == digest(texts[row.doc_id] or "") and row.source == "s"
     assert byte_bpe.tokenized(docs(spark, texts).limit(0), content).count() == 0
 
 
