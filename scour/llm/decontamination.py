@@ -1,9 +1,9 @@
 """Benchmark decontamination: find documents that hold a benchmark passage, also in other words.
 
-TF-IDF vectors of the passages are reduced by a distributed randomised singular value
-decomposition. Windows over every document are held against all passages by their
-cosine in that space, and a candidate is confirmed by its longest common subsequence
-with the passage and by the words of the passage's answer.
+TF-IDF vectors of the passages are reduced by randomised singular value decompositions,
+each of so few passages that its directions span them all. Windows over every document
+are held against all passages in these spaces, and a candidate is confirmed by its longest
+common subsequence with the passage and by the words of the passage's answer.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ from scour.llm.text_arrays import AT_PUNCTUATION, Words, runs, words
 TERMS = 1 << 18
 #: Passages searched at once; a larger benchmark takes several passes over the documents.
 PASSAGES = 4000
-#: Latent dimensions, and rounds of the decomposition.
-DIMENSIONS, ROUNDS = 192, 3
+#: Passages that share a latent space, which has a dimension for each; and rounds of the decomposition.
+DIMENSIONS, ROUNDS = 256, 3
 #: Words between windows, and the words in a window. Short passages fill the small one, long ones the large.
 STRIDE, WIDTHS = 16, (32, 64)
-#: Least cosine of a candidate, and least shares of passage and answer words found in order.
+#: Least likeness of a candidate, and least shares of passage and answer words found in order.
 LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.4, 0.6, 0.5
 #: Terms in more than this share of the documents say nothing about a passage.
 COMMON_TERM = 0.05
@@ -61,78 +61,79 @@ def term_weights(docs: DataFrame) -> np.ndarray:
     return weights
 
 
+@dataclass
+class Space:
+    """Parts of passages in a latent space of their own; each passage is one part."""
+
+    item: np.ndarray  # passage of each part
+    first: np.ndarray  # words of the passage before the part
+    size: np.ndarray  # words of the part
+    length: np.ndarray  # root of the words' squared weights
+    terms: np.ndarray  # sorted
+    directions: np.ndarray  # a row for each term
+    vectors: np.ndarray  # a row of length 1 for each part
+
+
 @dataclass
 class Passages:
-    """Benchmark passages: word hashes, the part that is the answer, latent vectors, and latent directions by term."""
+    """Benchmark passages: word hashes, the part that is the answer, term weights, and latent spaces."""
 
     ids: list[int]
     hashes: list[np.ndarray]
     answers: list[slice]
     weights: np.ndarray
-    column: np.ndarray  # of a term among the directions, or -1
-    directions: np.ndarray
-    vectors: np.ndarray
-
-
-def _bags(column: pa.Array, weights: np.ndarray, index: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Columns and weights, scaled to length 1, of each text's terms."""
-    for run in runs(column):
-        found = words(run, AT_PUNCTUATION)
-        terms = _terms(found)
-        for a, b in zip(found.rows, found.rows[1:]):
-            used = terms[a:b][weights[terms[a:b]] > 0]
-            yield index[used], weights[used] / max(1e-9, float(np.sqrt((weights[used] ** 2).sum())))
-
+    spaces: list[Space]
 
-def latent_directions(texts: DataFrame, weights: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
-    """The leading right singular vectors of the texts' TF-IDF matrix, by randomised power rounds.
 
-    Each task multiplies its own texts with the current directions and back; only
-    these products, of a fixed size, are added up on the driver.
-    """
-    rank = min(DIMENSIONS, size)
-    basis = np.random.default_rng(7).standard_normal((size, rank), np.float32)
+def latent_directions(rows: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """The leading right singular vectors, one for each row, of a matrix given by columns and weights, by randomised power rounds."""
+    basis = np.random.default_rng(7).standard_normal((size, min(len(rows), size)), np.float32)
     for _ in range(ROUNDS):
-        shared = texts.sparkSession.sparkContext.broadcast((weights, index, basis))
-
-        def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, index, basis = shared.value
-            total = np.zeros_like(basis)
-            for batch in batches:
-                for at, weight in _bags(batch.column(0), weights, index):
-                    np.add.at(total, at, weight[:, None] * (weight @ basis[at]))
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
-
-        parts = texts.select("text").mapInArrow(multiplied, "part binary").toLocalIterator()
-        basis, _ = np.linalg.qr(sum(np.frombuffer(p.part, np.float32).reshape(basis.shape) for p in parts))
-        shared.unpersist()
+        total = np.zeros_like(basis)
+        for at, weight in rows:
+            np.add.at(total, at, weight[:, None] * (weight @ basis[at]))
+        basis, _ = np.linalg.qr(total)
     return basis
 
 
+def _space(parts: list[tuple[int, int, np.ndarray]], weights: np.ndarray) -> Space:
+    """The latent space of some parts: passage, first word and terms of each."""
+    item, first, found = zip(*parts)
+    terms = np.unique(np.concatenate(found))
+    rows, length = [], []
+    for part in found:
+        length.append(max(1e-9, np.sqrt((weights[part] ** 2).sum())))
+        rows.append((np.searchsorted(terms, part), weights[part] / length[-1]))
+    directions = latent_directions(rows, len(terms))
+    vectors = np.array([weight @ directions[at] for at, weight in rows], np.float32)
+    vectors /= np.maximum(1e-9, np.linalg.norm(vectors, axis=1, keepdims=True))
+    return Space(np.array(item), np.array(first), np.array([len(part) for part in found]), np.array(length, np.float32), terms, directions, vectors)
+
+
 def prepare(items: DataFrame, weights: np.ndarray) -> Passages:
     """Vectors and word sequences of at most ``PASSAGES`` passages ``item_id, text``.
 
     The answer of a passage is its last sentence, as benchmarks that carry question
-    and answer in one text have it.
+    and answer in one text have it. Each latent space is computed by a task of its own.
     """
     rows = items.select("item_id", "text", F.length(F.regexp_extract("text", r"(?s)^(.*[.?!:\n])\s*\S", 1)).alias("asked")).toArrow()
-    ids, hashes, answers, terms = rows["item_id"].to_pylist(), [], [], []
-    texts = pa.array(rows["text"].to_pylist(), pa.string())
-    for run in runs(texts):
+    ids, hashes, answers, parts = [], [], [], []
+    for run in runs(pa.array(rows["text"].to_pylist(), pa.string())):
         found = words(run, AT_PUNCTUATION)
-        terms.append(_terms(found))
-        for i, (a, b) in enumerate(zip(found.rows, found.rows[1:])):
-            head = texts[run.first + i].as_py()[:rows["asked"][run.first + i].as_py()].encode()
-            asked = int(np.searchsorted(found.start[a:b] - run.starts[i], len(head)))
+        terms = _terms(found)
+        for i, (a, b) in enumerate(zip(found.rows.tolist(), found.rows[1:].tolist())):
+            if a == b:
+                continue
+            parts.append((len(ids), 0, terms[a:b]))
+            ids.append(rows["item_id"][run.first + i].as_py())
             hashes.append(found.hash[a:b])
-            answers.append(slice(asked, b - a))
-    held = np.unique(np.concatenate(terms)) if terms else np.zeros(0, np.int64)
-    held = held[weights[held] > 0]
-    column = np.full(TERMS, -1)
-    column[held] = np.arange(len(held))
-    directions = latent_directions(items, weights, column, len(held)) if len(held) else np.zeros((0, 1), np.float32)
-    vectors = np.array([weight @ directions[at] for at, weight in _bags(texts, weights, column)], np.float32).reshape(len(ids), -1)
-    return Passages(ids, hashes, answers, weights, column, directions, vectors)
+            head = rows["text"][run.first + i].as_py()[:rows["asked"][run.first + i].as_py()].encode()
+            answers.append(slice(int(np.searchsorted(found.start[a:b] - run.starts[i], len(head))), b - a))
+    count = -(-len(parts) // DIMENSIONS)
+    context = items.sparkSession.sparkContext
+    shared = context.broadcast(weights)
+    spaces = context.parallelize([parts[i::count] for i in range(count)], count).map(lambda p: _space(p, shared.value)).collect() if count else []
+    return Passages(ids, hashes, answers, weights, spaces)
 
 
 def common_words(passage: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -147,35 +148,45 @@ def common_words(passage: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.array([not state >> i & 1 for i in range(len(passage))], bool)
 
 
-def _candidates(found: Words, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """First word, last word and passage of windows whose cosine with the passage is high enough, and the cosine.
+def _candidates(found: Words, weights: np.ndarray, space: Space) -> Iterator[tuple[np.ndarray, ...]]:
+    """First word, last word, row and part of windows that are enough like the part, and their cosine.
 
-    A window's vector is no longer than its weight in terms of the benchmark, so most
-    windows are ruled out by two running sums.
+    The product of both vectors is held against the shorter one, so the words around a
+    passage in its window do not hide it. It is no longer than the window's weight in terms
+    of the space, so most windows are ruled out by two running sums.
     """
     terms = _terms(found)
-    weight = passages.weights[terms].astype(np.float64)
-    known = np.flatnonzero((weight > 0) & (passages.column[terms] >= 0))
-    if not len(known):
-        return
-    square = np.append(0, np.cumsum(weight ** 2))
-    held = np.append(0, np.cumsum(np.where(passages.column[terms] >= 0, weight ** 2, 0)))
+    column = np.full(TERMS, -1, np.int32)
+    column[space.terms] = np.arange(len(space.terms))
+    column, weight = column[terms], weights[terms]
+    square = np.append(0, np.cumsum(weight.astype(np.float64) ** 2))
+    held = np.append(0, np.cumsum(np.where(column >= 0, weight.astype(np.float64) ** 2, 0)))
     size = np.diff(found.rows)
-    row = np.repeat(np.arange(len(size)), np.maximum(1, -(-size // STRIDE)) * (size > 0))
+    row = np.repeat(np.arange(len(size)), -(-size // STRIDE))
     order = np.arange(len(row)) - np.searchsorted(row, row)
     first = found.rows[row] + order * STRIDE
-    lines = passages.directions[passages.column[terms[known]]] * weight[known, None].astype(np.float32)
+    least = float(space.length.min())
     for width in WIDTHS:
         last = np.minimum(first + width, found.rows[row + 1])
         length = np.sqrt(np.maximum(square[last] - square[first], 1e-9))
-        near = np.sqrt(held[last] - held[first]) >= LEAST_COSINE * length
-        a, b = np.searchsorted(known, first[near]), np.searchsorted(known, last[near])
-        if not len(a):
+        near = np.sqrt(np.maximum(held[last] - held[first], 0)) >= LEAST_COSINE * np.minimum(length, least)
+        near &= held[last] > held[first]
+        if not near.any():
             continue
+        inside = np.cumsum(np.bincount(first[near], minlength=len(terms) + 1) - np.bincount(last[near], minlength=len(terms) + 1))[:-1] > 0
+        known = np.flatnonzero(inside & (column >= 0))
+        lines = space.directions[column[known]] * weight[known, None]
+        a, b = np.searchsorted(known, first[near]), np.searchsorted(known, last[near])
         sums = np.add.reduceat(np.vstack([lines, np.zeros_like(lines[:1])]), np.stack([a, b], 1).ravel())[::2]
-        cosine = sums @ passages.vectors.T / length[near, None]
-        window, item = np.nonzero(cosine >= LEAST_COSINE)
-        yield first[near][window], last[near][window], row[near][window], item, cosine[window, item]
+        product = sums @ space.vectors.T
+        window, part = np.nonzero(product >= LEAST_COSINE * np.minimum(length[near, None], space.length))
+        yield first[near][window], last[near][window], row[near][window], part, np.minimum(1, product[window, part] / length[near][window])
+
+
+def _reach(first: int, last: int, before: int, size: int, whole: int) -> tuple[int, int]:
+    """The words that may hold a passage of ``whole`` words, if the window does a part of ``size`` words with ``before`` others before it."""
+    spare = max(STRIDE, size - (last - first) // 2)
+    return first - spare, last + spare
 
 
 def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -205,15 +216,20 @@ def _search(docs: DataFrame, passages: Passages) -> DataFrame:
             for run in runs(batch.column("text")):
                 found = words(run, AT_PUNCTUATION)
                 best: dict[tuple[int, int], tuple] = {}
-                for part in _candidates(found, passages):
-                    for first, last, row, item, cosine in zip(*(x.tolist() for x in part)):
-                        passage = passages.hashes[item]
-                        start, stop = found.rows[row], found.rows[row + 1]
-                        spare = max(STRIDE, len(passage) - (last - first) // 2)
-                        used = common_words(passage, found.hash[max(start, first - spare):min(stop, last + spare)])
-                        common, answer = float(used.mean()), float(used[passages.answers[item]].mean())
-                        if common >= LEAST_COMMON and answer >= LEAST_ANSWER:
-                            best[row, item] = max(best.get((row, item), (0,)), (common, answer, cosine, first - int(start)))
+                tried = set()
+                for space in passages.spaces:
+                    for windows in _candidates(found, passages.weights, space):
+                        for first, last, row, part, cosine in zip(*(x.tolist() for x in windows)):
+                            item = int(space.item[part])
+                            start, stop = _reach(first, last, int(space.first[part]), int(space.size[part]), len(passages.hashes[item]))
+                            start, stop = max(int(found.rows[row]), start), min(int(found.rows[row + 1]), stop)
+                            if (start, stop, item) in tried or best.get((row, item), (0, 0))[:2] == (1, 1):
+                                continue
+                            tried.add((start, stop, item))
+                            used = common_words(passages.hashes[item], found.hash[start:stop])
+                            common, answer = float(used.mean()), float(used[passages.answers[item]].mean())
+                            if common >= LEAST_COMMON and answer >= LEAST_ANSWER:
+                                best[row, item] = max(best.get((row, item), (0,)), (common, answer, cosine, max(start, first - int(space.first[part])) - int(found.rows[row])))
                 if best:
                     rows = [(ids[run.first + row].as_py(), passages.ids[item], at, cosine, common, answer) for (row, item), (common, answer, cosine, at) in best.items()]
                     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]

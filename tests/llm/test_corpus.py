@@ -85,6 +85,17 @@ def test_leaks_are_found_in_other_words_too(spark):
     assert decontamination.find(docs(spark, texts).limit(0), bench).count() == 0
 
 
+def leaks(spark, texts, items):
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.find(docs(spark, texts), bench).collect()}
+
+
+def test_every_copy_of_a_large_benchmark_is_found(spark):
+    items = [text(40, 1000 + i) for i in range(3000)]
+    texts = [text(30, 5000 + i) + " " + item + " " + text(30, 9000 + i) for i, item in enumerate(items)]
+    assert {(i, i) for i in range(3000)} <= leaks(spark, texts, items)
+
+
 def test_longest_rule_then_listed_urls(spark):
     urls = ["http://A.org/x", "http://a.org/bad/1", "https://b.com/p/?utm_source=q#z", "http://b.com/p2", None, "no url", "http://xorg/bad/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
