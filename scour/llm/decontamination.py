@@ -28,8 +28,8 @@ DIMENSIONS, ROUNDS = 256, 3
 STRIDE, WIDTHS = 16, (32, 64)
 #: Least likeness of a candidate, and least shares of passage and answer words found in order.
 LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.4, 0.6, 0.5
-#: Terms in more than this share of the documents say nothing about a passage.
-COMMON_TERM = 0.05
+#: Terms in more than this share of the documents say little, and weigh this much. Not 0: a passage that many documents hold has no others.
+COMMON_TERM, COMMON_WEIGHT = 0.05, 0.1
 
 RESULT = "doc_id long, item_id long, first_word int, cosine double, common double, answer double"
 
@@ -39,7 +39,7 @@ def _terms(found: Words) -> np.ndarray:
 
 
 def term_weights(docs: DataFrame) -> np.ndarray:
-    """The inverse document frequency of every bucket over all documents; 0 for common terms."""
+    """The inverse document frequency of every bucket over all documents; small for common terms."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(TERMS, np.int64)
         rows = 0
@@ -56,8 +56,8 @@ def term_weights(docs: DataFrame) -> np.ndarray:
     term, n = sums["term"].to_numpy(), sums["n"].to_numpy()
     total = max(1, int(n[term < 0].sum()))
     weights = np.full(TERMS, np.log(1 + total), np.float32)
-    weights[term[term >= 0]] = np.log((1 + total) / (1 + n[term >= 0]))
-    weights[term[(term >= 0) & (n > max(10, COMMON_TERM * total))]] = 0
+    weights[term[term >= 0]] = np.maximum(COMMON_WEIGHT, np.log((1 + total) / (1 + n[term >= 0])))
+    weights[term[(term >= 0) & (n > max(10, COMMON_TERM * total))]] = COMMON_WEIGHT
     return weights
 
 
@@ -102,11 +102,11 @@ def _space(parts: list[tuple[int, int, np.ndarray]], weights: np.ndarray) -> Spa
     terms = np.unique(np.concatenate(found))
     rows, length = [], []
     for part in found:
-        length.append(max(1e-9, np.sqrt((weights[part] ** 2).sum())))
+        length.append(np.sqrt((weights[part] ** 2).sum()))
         rows.append((np.searchsorted(terms, part), weights[part] / length[-1]))
     directions = latent_directions(rows, len(terms))
     vectors = np.array([weight @ directions[at] for at, weight in rows], np.float32)
-    vectors /= np.maximum(1e-9, np.linalg.norm(vectors, axis=1, keepdims=True))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     return Space(np.array(item), np.array(first), np.array([len(part) for part in found]), np.array(length, np.float32), terms, directions, vectors)
 
 

@@ -96,6 +96,13 @@ def test_every_copy_of_a_large_benchmark_is_found(spark):
     assert {(i, i) for i in range(3000)} <= leaks(spark, texts, items)
 
 
+def test_a_passage_that_many_documents_hold_is_found(spark):
+    item = " ".join(f"held{i}" for i in range(30))
+    texts = [text(50, i) + (" " + item + " " if i % 3 == 0 else " ") + text(50, 500 + i) for i in range(300)]
+    assert leaks(spark, texts, [item, text(40, 999)]) == {(i, 0) for i in range(0, 300, 3)}
+    assert leaks(spark, [item] * 3, [item]) == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_longest_rule_then_listed_urls(spark):
     urls = ["http://A.org/x", "http://a.org/bad/1", "https://b.com/p/?utm_source=q#z", "http://b.com/p2", None, "no url", "http://xorg/bad/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
