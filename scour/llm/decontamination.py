@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scour.llm.text_arrays import AT_PUNCTUATION, Words, runs, words
+from scour.llm.text_arrays import AT_PUNCTUATION, Run, Words, runs, words
 
 #: Terms are words hashed to this many buckets.
 TERMS = 1 << 18
@@ -31,6 +31,9 @@ LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.4, 0.6, 0.5
 #: Terms in more than this share of the documents say little, and weigh this much. Not 0: a passage that many documents hold has no others.
 COMMON_TERM, COMMON_WEIGHT = 0.05, 0.1
 
+#: Signs that end a sentence, if words follow.
+SENTENCE_ENDS = np.frombuffer(b".?!:\n", np.uint8)
+
 RESULT = "doc_id long, item_id long, first_word int, cosine double, common double, answer double"
 
 
@@ -110,13 +113,21 @@ def _space(parts: list[tuple[int, int, np.ndarray]], weights: np.ndarray) -> Spa
     return Space(np.array(item), np.array(first), np.array([len(part) for part in found]), np.array(length, np.float32), terms, directions, vectors)
 
 
+def _answer(run: Run, found: Words, a: int, b: int) -> int:
+    """Words before the last sentence, of the text with the words ``a`` to ``b - 1``; signs that no word follows end nothing."""
+    for i in range(b - 1, a, -1):
+        if np.isin(run.data[found.end[i - 1]:found.start[i]], SENTENCE_ENDS).any():
+            return i - a
+    return 0
+
+
 def prepare(items: DataFrame, weights: np.ndarray) -> Passages:
     """Vectors and word sequences of at most ``PASSAGES`` passages ``item_id, text``.
 
     The answer of a passage is its last sentence, as benchmarks that carry question
     and answer in one text have it. Each latent space is computed by a task of its own.
     """
-    rows = items.select("item_id", "text", F.length(F.regexp_extract("text", r"(?s)^(.*[.?!:\n])\s*\S", 1)).alias("asked")).toArrow()
+    rows = items.select("item_id", "text").toArrow()
     ids, hashes, answers, parts = [], [], [], []
     for run in runs(pa.array(rows["text"].to_pylist(), pa.string())):
         found = words(run, AT_PUNCTUATION)
@@ -127,8 +138,7 @@ def prepare(items: DataFrame, weights: np.ndarray) -> Passages:
             parts.append((len(ids), 0, terms[a:b]))
             ids.append(rows["item_id"][run.first + i].as_py())
             hashes.append(found.hash[a:b])
-            head = rows["text"][run.first + i].as_py()[:rows["asked"][run.first + i].as_py()].encode()
-            answers.append(slice(int(np.searchsorted(found.start[a:b] - run.starts[i], len(head))), b - a))
+            answers.append(slice(_answer(run, found, a, b), b - a))
     count = -(-len(parts) // DIMENSIONS)
     context = items.sparkSession.sparkContext
     shared = context.broadcast(weights)

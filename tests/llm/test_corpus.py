@@ -103,6 +103,12 @@ def test_a_passage_that_many_documents_hold_is_found(spark):
     assert leaks(spark, [item] * 3, [item]) == {(0, 0), (1, 0), (2, 0)}
 
 
+def test_the_answer_is_the_last_sentence_with_a_word(spark):
+    items = [text(30, 20 + i) + ". " + text(6, 60 + i) + end for i, end in enumerate(['."', "...", "?!", ".)", ":\n-", ""])]
+    texts = [text(60, 90 + i) + " " + item for i, item in enumerate(items)] + [text(100, i) for i in range(200, 220)]
+    assert leaks(spark, texts, [*items, "...", "?"]) == {(i, i) for i in range(len(items))}
+
+
 def test_longest_rule_then_listed_urls(spark):
     urls = ["http://A.org/x", "http://a.org/bad/1", "https://b.com/p/?utm_source=q#z", "http://b.com/p2", None, "no url", "http://xorg/bad/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
