@@ -66,7 +66,7 @@ def term_weights(docs: DataFrame) -> np.ndarray:
 
 @dataclass
 class Space:
-    """Parts of passages in a latent space of their own; each passage is one part."""
+    """Parts of passages in a latent space of their own: a passage longer than the widest window has several."""
 
     item: np.ndarray  # passage of each part
     first: np.ndarray  # words of the passage before the part
@@ -135,7 +135,8 @@ def prepare(items: DataFrame, weights: np.ndarray) -> Passages:
         for i, (a, b) in enumerate(zip(found.rows.tolist(), found.rows[1:].tolist())):
             if a == b:
                 continue
-            parts.append((len(ids), 0, terms[a:b]))
+            cuts = np.linspace(a, b, -(-(b - a) // max(WIDTHS)) + 1).astype(int).tolist()
+            parts += [(len(ids), first - a, terms[first:last]) for first, last in zip(cuts, cuts[1:])]
             ids.append(rows["item_id"][run.first + i].as_py())
             hashes.append(found.hash[a:b])
             answers.append(slice(_answer(run, found, a, b), b - a))
@@ -194,9 +195,15 @@ def _candidates(found: Words, weights: np.ndarray, space: Space) -> Iterator[tup
 
 
 def _reach(first: int, last: int, before: int, size: int, whole: int) -> tuple[int, int]:
-    """The words that may hold a passage of ``whole`` words, if the window does a part of ``size`` words with ``before`` others before it."""
+    """The words that may hold a passage of ``whole`` words, if the window does a part of ``size`` words with ``before`` others before it.
+
+    For a passage of several parts, the places are rounded, so that its parts lead to the same few stretches.
+    """
     spare = max(STRIDE, size - (last - first) // 2)
-    return first - spare, last + spare
+    if size == whole:
+        return first - spare, last + spare
+    step, after = max(WIDTHS), whole - before - size
+    return (first - before - before // 4 - spare) // step * step, -(-(last + after + after // 4 + spare) // step) * step
 
 
 def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -109,6 +109,13 @@ def test_the_answer_is_the_last_sentence_with_a_word(spark):
     assert leaks(spark, texts, [*items, "...", "?"]) == {(i, i) for i in range(len(items))}
 
 
+def test_long_passages_are_found_in_other_words_too(spark):
+    items = [text(n, n) for n in (150, 500, 1200)]
+    changed = [" ".join(f"new{i}" if i % 10 in (2, 5, 8) else word for i, word in enumerate(item.split())) for item in items]
+    texts = [text(70, 7 + i) + " " + item + " " + text(80, 17 + i) for i, item in enumerate(items + changed)] + [text(900, i) for i in range(300, 320)]
+    assert leaks(spark, texts, items) == {(i, i % 3) for i in range(6)}
+
+
 def test_longest_rule_then_listed_urls(spark):
     urls = ["http://A.org/x", "http://a.org/bad/1", "https://b.com/p/?utm_source=q#z", "http://b.com/p2", None, "no url", "http://xorg/bad/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
