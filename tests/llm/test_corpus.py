@@ -60,6 +60,31 @@ def test_passages_are_found_and_placed(spark):
     assert passages.repeated_passages(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_a_word_may_be_changed_at_any_place_of_a_passage():
+    for size in (50, 55, 60):
+        for place in range(size):
+            held = np.zeros(300, bool)
+            held[100:100 + size - 4] = True
+            held[max(100, 100 + place - 4):min(100 + size - 4, 101 + place)] = False
+            (first, last, share), = passages.shared_stretches(held, 46, 0.8)
+            assert last - first + 1 >= 46 and share >= 0.8 and 95 <= first and last <= 100 + size, (size, place)
+    held = np.zeros(300, bool)
+    held[100:136] = True
+    assert not list(passages.shared_stretches(held, 46, 0.8))
+
+
+def test_passages_with_a_changed_word_are_found(spark):
+    texts = []
+    for size in (50, 60):
+        for place in range(size):
+            shared = text(size, 10_000 + 100 * size + place).split()
+            near = [*shared[:place], "changed", *shared[place + 1:]]
+            for part in (shared, near):
+                texts.append(text(80, 50_000 + len(texts)) + " " + " ".join(part) + " " + text(80, 60_000 + len(texts)))
+    found = {r.doc_id // 2 for r in passages.repeated_passages(docs(spark, texts)).collect()}
+    assert found == set(range(110))
+
+
 def test_compact_windows_equal_their_definition():
     values = np.random.default_rng(1).permutation(200).astype(np.uint64)
     got = sorted(zip(*(x.tolist() for x in passages.compact_windows(values, np.array([0, 120, 200]), 10))))
