@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scour.llm import byte_bpe, decontamination, passages, personal_data, quality_classifier, quality_rules, simhash, warc
+from scour.llm import byte_bpe, decontamination, passages, personal_data, quality_classifier, quality_rules, simhash, token_alignment, token_counts, warc
 from scour.llm.staging import table
 from scour.session import fresh_work_path
 
@@ -43,9 +43,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return passages.repeated_passages(table(spark, folder, "documents"))
 
 
+def tokenizer_file(spark: SparkSession, name: str, tokenizers: str | None = None) -> bytes:
+    """The content of a file in the folder ``tokenizers`` (by default TOKENIZER_DIR)."""
+    return byte_bpe.read_ranks(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name))
+
+
 def read_ranks(spark: SparkSession, tokenizers: str | None = None) -> bytes:
     """The rank file for many languages in the folder ``tokenizers`` (by default TOKENIZER_DIR)."""
-    return byte_bpe.read_ranks(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return tokenizer_file(spark, "byte_bpe_multi_50k.tiktoken", tokenizers)
 
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -58,3 +63,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_work_path(spark, "archives")
     warc.write_archives(warc.with_first_page(table(spark, folder, "pages")), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_budgets(spark: SparkSession, folder: str, limit: int = 1024, tokenizers: str | None = None) -> DataFrame:
+    """The number of tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
+    return token_counts.token_budgets(table(spark, folder, "documents"), tokenizer_file(spark, "byte_bpe_50k.json", tokenizers), limit)
+
+
+def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    a, b = (tokenizer_file(spark, name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align(table(spark, folder, "documents"), a, b)

@@ -39,14 +39,14 @@ class Words:
     rows: np.ndarray
 
 
-def runs(column: pa.Array, limit: int = RUN_BYTES) -> Iterator[Run]:
+def runs(column: pa.Array, limit: int = RUN_BYTES, rows: int = RUN_ROWS) -> Iterator[Run]:
     """Split a string column into runs of neighbouring rows; a null counts as an empty text."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, min(first + RUN_ROWS, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1))
+        last = max(first + 1, min(first + rows, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1))
         yield Run(first, last - first, data[ends[first]:ends[last]], ends[first:last + 1] - ends[first])
         first = last
 
