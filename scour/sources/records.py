@@ -9,9 +9,14 @@ kept apart from an absent key, and values free to change kind between records.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scour.sources.file_texts import json_array_records
+from scour.sources.splits import pieces_of_files, with_state
+
 RECORD_SCHEMA = "source_file STRING, position BIGINT, record STRING"
 PARSED_TYPE = "map<string,variant>"
 
@@ -21,49 +26,35 @@ def read_record_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
+def name_below(root: str, path: Column) -> Column:
+    """A listed file's name as its path below ``root``, or below its part without wildcards, which tells files of different folders apart."""
+    plain = re.split(r"/[^/]*[*?\[{]", root.rstrip("/").split("://")[-1].removeprefix("file:"))[0] + "/"
+    at = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(F.locate(plain, at) > 0, F.substring_index(at, plain, -1)).otherwise(F.substring_index(at, "/", -1))
+
+
 def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that each hold one JSON array of objects.
+    """Read files that each hold one JSON array of objects, as a record table.
 
-    One row per array element, with the file name and the element's 0-based
-    position. A whole file is one task, so large collections should be split
-    over many files; the result is repartitioned for the steps after it.
+    One row per array element, with the file's name and the element's 0-based position.
+    A large file is read by many tasks.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
-        F.posexplode(F.from_json("value", "array<string>", {"mode": "FAILFAST"})),
-    )
-    return raw.select(
-        "source_file", F.col("pos").cast("bigint").alias("position"), F.col("col").alias("record")
-    ).repartition("source_file", "position")
+    found = json_array_records(pieces_of_files(spark, path, "}"))
+    return found.select(name_below(path, F.col("_file")).alias("source_file"), "position", "record")
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines files (one object per line) as a record table, positions recovered.
 
-    Files are split across tasks as usual. Each row is tagged with its file,
-    the start of its split and its place in the task; per split the row count
-    and first id (one small row per split) give, by a window over the splits
-    of one file, each row's 0-based line position inside its file. Blank
-    lines are skipped and do not count.
+    Lines are numbered from 0 within their file, however it is split over tasks. Blank
+    lines are skipped and do not count. Where the files lie in folders ``source_file=<name>``,
+    that is their name, else their path below ``path``.
     """
-    from pyspark.sql import Window
-
-    raw = spark.read.text(path).select(
-        F.col("value").alias("record"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-    ).filter(F.trim(F.col("record")) != "")
-    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_block")
-                              .rowsBetween(Window.unboundedPreceding, -1))
-    splits = splits.select("_path", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
-    out = raw.join(splits, ["_path", "_block"])
-    return out.select(
-        F.element_at(F.split(F.col("_path"), "/"), -1).alias("source_file"),
-        (F.col("_offset") + F.col("_seq") - F.col("_first")).alias("position"),
-        "record",
-    )
+    lines = spark.read.text(path).filter(F.trim("value") != "")
+    name = F.col("source_file").cast("string") if "source_file" in lines.columns else name_below(path, F.col("_metadata.file_path"))
+    pieces = lines.select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                          F.monotonically_increasing_id().alias("_seq"), name.alias("source_file"), F.col("value").alias("record"))
+    return with_state(pieces, F.lit(0), F.lit(1), F.lit(0)).select("source_file", F.col("_before").cast("bigint").alias("position"), "record")
 
 
 def parse_record(text: Column) -> Column:

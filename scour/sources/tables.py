@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scour.session import fresh_work_path
+from scour.sources.file_texts import CSV_NULL_TOKENS, csv_rows
+from scour.sources.splits import pieces_of_files
 
 METADATA_COLUMNS = (
     "adult", "belongs_to_collection", "budget", "genres", "homepage", "id", "imdb_id",
@@ -25,12 +27,6 @@ METADATA_SCHEMA = ", ".join(f"{c} STRING" for c in METADATA_COLUMNS)
 RATINGS_SCHEMA = "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT"
 RATINGS_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 
-# Text tokens that a CSV export uses for a missing value.
-CSV_NULL_TOKENS = (
-    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
-    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
-
 
 def read_film_metadata(spark: SparkSession, path: str) -> DataFrame:
     """Read the metadata export (Parquet, every field as text)."""
@@ -43,20 +39,12 @@ def read_user_ratings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_metadata_csv(spark: SparkSession, path: str, null_tokens=CSV_NULL_TOKENS) -> DataFrame:
-    """Read a headed metadata CSV whose quoted fields may span lines, all columns as text.
+    """Read headed metadata CSV files whose quoted fields may span lines, all columns as text.
 
-    Columns are matched by header name, not position; text in ``null_tokens`` reads as NULL.
+    Large files are read by many tasks. Columns are matched by each file's own header, not by
+    position; text in ``null_tokens`` reads as NULL.
     """
-    df = (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE").csv(path)
-    )
-    missing = [c for c in METADATA_COLUMNS if c not in df.columns]
-    if missing:
-        raise KeyError(f"metadata export lacks columns {missing}")
-    tokens = [F.lit(t) for t in null_tokens]
-    return df.select(*[F.when(~F.col(c).isin(*tokens), F.col(c)).alias(c) for c in METADATA_COLUMNS])
+    return csv_rows(pieces_of_files(spark, path, "\n"), METADATA_COLUMNS, null_tokens).select(*METADATA_COLUMNS)
 
 
 def line_order() -> list[Column]:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import random
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from scour.sources.records import read_json_array_files
@@ -14,6 +17,15 @@ from scour.sources.tables import CSV_NULL_TOKENS, METADATA_COLUMNS, read_metadat
 from tests.helpers import assert_same_rows
 
 
+@contextmanager
+def small_splits(spark, size=20_000):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_json_array_files_round_trip(spark, sf001, scratch):
     rows = pq.read_table(f"{sf001}/wiki_records.parquet").to_pylist()
     folder = os.path.join(scratch, "json")
@@ -24,7 +36,8 @@ def test_json_array_files_round_trip(spark, sf001, scratch):
     for name, objs in by_file.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
             json.dump(objs, fh, ensure_ascii=False, indent=1)
-    got = read_json_array_files(spark, folder).collect()
+    with small_splits(spark):  # so that many tasks read each file, and records lie across splits
+        got = read_json_array_files(spark, folder).collect()
     assert len(got) == len(rows)
     want = {(r["source_file"], r["position"]): json.loads(r["record"]) for r in rows}
     for r in got:
@@ -36,7 +49,8 @@ def test_metadata_csv_round_trip(spark, sf001, scratch):
     path = os.path.join(scratch, "meta_csv")
     (src.write.option("header", True).option("escape", '"').option("quoteAll", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    got = read_metadata_csv(spark, path).collect()
+    with small_splits(spark):
+        got = read_metadata_csv(spark, path).collect()
     tokens = set(CSV_NULL_TOKENS)
     want = [{c: (None if r[c] in tokens else r[c]) for c in METADATA_COLUMNS}
             for r in src.collect()]
@@ -99,3 +113,46 @@ def test_json_lines_round_trip_with_split_files(spark, sf001, scratch):
     want = {(copy + "_" + r["source_file"], r["position"]): r["record"] for r in rows for copy in ("a", "b")}
     for r in got:
         assert want[(r.source_file, r.position)] == r.record
+
+
+def test_one_large_array_of_nested_objects(spark, scratch):
+    pick = random.Random(8)
+    bits = ["}", "{", "]", "[", '"', "\\", ",", ":", "\n", "a", " ", "é", "},{", '\\"']
+
+    def value(depth):
+        kind = pick.randint(0, 5 if depth else 1)
+        if kind < 3:
+            return "".join(pick.choices(bits, k=pick.randint(0, 8)))
+        return [value(depth - 1) for _ in range(pick.randint(0, 3))] if kind == 3 else {"".join(pick.choices(bits, k=3)): value(depth - 1) for _ in range(pick.randint(0, 3))}
+
+    want = [{"v": value(3), "e": {}} if i % 5 else {} for i in range(3000)]
+    for name, layout in {"line": {}, "indented": {"indent": 2}, "plain": {"ensure_ascii": False}, "tight": {"separators": (",", ":")}}.items():
+        path = f"{scratch}/{name}"
+        os.makedirs(path)
+        with open(f"{path}/one.json", "w", encoding="utf-8") as file:
+            json.dump(want, file, **layout)
+        with small_splits(spark, 5_000):
+            got = {(r.source_file, r.position): json.loads(r.record) for r in read_json_array_files(spark, path).collect()}
+        assert got == {("one.json", i): record for i, record in enumerate(want)}
+
+
+@pytest.mark.parametrize("text", ["[null]", '[null, {"a": 1}]', '[{"a": 1}, null]', '[{"a": 1}, 5, {"a": 2}]', "[[{}]]", '[{"a": 1}', '[{"a": 1}] {"b": 1}', '[{"a": "}]', "{}"])
+def test_arrays_of_anything_but_objects_are_refused(spark, scratch, text):
+    with open(f"{scratch}/f.json", "w") as file:
+        file.write(text)
+    with pytest.raises(ValueError, match="not a JSON array of objects"):
+        read_json_array_files(spark, scratch)
+
+
+def test_json_lines_of_many_files_keep_their_names_and_have_no_gaps(spark, scratch):
+    from scour.sources.records import read_json_lines
+
+    for i in range(20):
+        os.makedirs(f"{scratch}/named/source_file=films (%d).json" % i)
+        os.makedirs(f"{scratch}/plain/{i}")
+        for path in (f"{scratch}/named/source_file=films ({i}).json/part.txt", f"{scratch}/plain/{i}/part.txt"):
+            with open(path, "w") as file:
+                file.write("\n".join(['{"a": 0}', "", '{"a": 1}', "  ", '{"a": 2}', ""]))
+    for folder, name in (("named", "films ({}).json"), ("plain/*", "{}/part.txt")):
+        got = {(r.source_file, r.position): r.record for r in read_json_lines(spark, f"{scratch}/{folder}").collect()}
+        assert got == {(name.format(i), n): '{"a": %d}' % n for i in range(20) for n in range(3)}
