@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from scour.functions.durations import duration_minutes
 from scour.functions.money import money_token, prepare_money_text, token_to_dollars
 from scour.operators import records as R
 from scour.operators.tables import dedupe_keep_first
+from scour.session import fresh_work_path
 from scour.sources.records import parse_record
 
 FIELDS = "fields"
@@ -63,6 +66,9 @@ ARRAY_FIELDS = {
 # Fields the typed film table reads, which the sparse-field rule may prune.
 USED_FIELDS = ("imdb_id", "url", "imdb_link", "title", BOX_OFFICE, BUDGET, RELEASE_DATE, RUNNING_TIME,
                *ARRAY_FIELDS.values())
+# Columns of the typed film table and the field each is read from.
+COLUMN_FIELDS = {"imdb_id": "imdb_id", "url": "url", "imdb_link": "imdb_link", "title": "title", "box_office": BOX_OFFICE,
+                 "budget": BUDGET, "release_date": RELEASE_DATE, "running_time": RUNNING_TIME, **ARRAY_FIELDS}
 MAX_NULL_FRACTION = 0.9
 
 
@@ -164,27 +170,32 @@ def field_null_counts(films: DataFrame, rows: int | None = None) -> DataFrame:
     )
 
 
-def kept_fields(films: DataFrame, fields=USED_FIELDS) -> set[str]:
-    """Which of ``fields`` survive the sparse-field rule: one aggregate row of flags."""
+def _filled(field: str) -> Column:
+    """Whether a cleaned record has a value in a field."""
+    if field == "imdb_id":
+        return F.col("imdb_id").isNotNull()
+    value = F.col(FIELDS)[field]
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def _surviving(films: DataFrame, fields: Sequence[str], filled: Sequence[Column]) -> set[str]:
+    """Fields that survive the sparse-field rule, from flags that say which records fill them: one aggregate row."""
     rows = F.count(F.lit(1))
-    flags = []
-    for i, f in enumerate(fields):
-        if f == "imdb_id":
-            filled = F.count("imdb_id")
-        else:
-            v = F.col(FIELDS)[f]
-            filled = F.count_if(v.isNotNull() & ~F.is_variant_null(v))
-        flags.append(((rows - filled) < F.lit(MAX_NULL_FRACTION) * rows).alias(f"k{i}"))
-    got = films.agg(*flags).collect()[0]
-    return {f for i, f in enumerate(fields) if got[f"k{i}"]}
+    flags = [((rows - F.count_if(c)) < F.lit(MAX_NULL_FRACTION) * rows).alias(f"k{i}") for i, c in enumerate(filled)]
+    return {f for f, kept in zip(fields, films.agg(*flags).first()) if kept}
+
+
+def kept_fields(films: DataFrame, fields=USED_FIELDS) -> set[str]:
+    """Which of ``fields`` survive the sparse-field rule in cleaned film records."""
+    return _surviving(films, fields, [_filled(f) for f in fields])
 
 
 def _field(kept: set[str], name: str) -> Column:
     return F.col(FIELDS)[name] if name in kept else F.lit(None).cast("variant")
 
 
-def typed_films(films: DataFrame, kept: set[str]) -> DataFrame:
-    """Typed columns of cleaned film records; pruned fields read as absent.
+def typed_films(films: DataFrame, kept: set[str], *added: str) -> DataFrame:
+    """Typed columns of cleaned film records and the columns ``added``; pruned fields read as absent.
 
     Built in three projections (texts, then tokens, then values) so that each
     intermediate is computed once per row instead of being re-expanded inside
@@ -202,6 +213,7 @@ def typed_films(films: DataFrame, kept: set[str]) -> DataFrame:
         (~J.missing(_field(kept, RUNNING_TIME))).alias("_runtime_present"),
         J.flatten_text(_field(kept, RUNNING_TIME)).alias("_runtime_text"),
         *[J.as_string_array(_field(kept, key)).alias(name) for name, key in ARRAY_FIELDS.items()],
+        *added,
     )
     tokens = texts.withColumns({
         "_box_token": money_token(prepare_money_text(F.col("_box_text"))),
@@ -214,11 +226,22 @@ def typed_films(films: DataFrame, kept: set[str]) -> DataFrame:
         token_to_dollars(F.col("_budget_token")).alias("budget"),
         token_to_date(F.col("_date_token")).alias("release_date"),
         duration_minutes(F.col("_runtime_present"), F.col("_runtime_text")).alias("running_time"),
-        *ARRAY_FIELDS,
+        *ARRAY_FIELDS, *added,
     )
 
 
 def clean_films(records: DataFrame) -> DataFrame:
-    """Raw records to one typed row per distinct film (the cleaned encyclopedia table)."""
-    films = deduplicated_films(records)
-    return typed_films(films, kept_fields(films))
+    """Raw records to one typed row per distinct film (the cleaned encyclopedia table).
+
+    Records are read and parsed once: all fields are typed and written to the work folder with a
+    flag for each that has a value. The flags then tell which fields are too sparse to keep.
+    """
+    films = deduplicated_films(records).withColumn("_filled", F.array(*map(_filled, USED_FIELDS)))
+    typed = typed_films(films, set(USED_FIELDS), "_filled")
+    path = fresh_work_path(records.sparkSession, "typed_films")
+    typed.write.parquet(path)
+    stored = records.sparkSession.read.schema(typed.schema).parquet(path)
+    kept = _surviving(stored, USED_FIELDS, [F.col("_filled")[i] for i in range(len(USED_FIELDS))])
+    return stored.select(*[
+        F.lit(None).cast(f.dataType).alias(f.name) if COLUMN_FIELDS.get(f.name, f.name) in set(USED_FIELDS) - kept else f.name
+        for f in typed.schema.fields if f.name != "_filled"])
