@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from scour.session import fresh_work_path
 
 
+#: Positions of a file that are numbered together.
+RANGE_ROWS = 1_000_000
+
+
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -50,9 +54,13 @@ def with_group_rank(df: DataFrame, group: Sequence[str], order: Sequence, name:
 
     A global ordinal over (group, order) minus the first ordinal of the group;
     the per-group minimum is an aggregate, so a huge group never sits in one task.
+    These minima are written first. Their size is then known when the join is planned,
+    so those of few groups are broadcast and the rows are not shuffled by group.
     """
     ranked = with_global_ordinal(df, [*_cols(group), *_cols(order)], name="_g")
-    firsts = ranked.groupBy(*group).agg(F.min("_g").alias("_first"))
+    path = fresh_work_path(df.sparkSession, "first_places")
+    ranked.groupBy(*group).agg(F.min("_g").alias("_first")).write.parquet(path)
+    firsts = df.sparkSession.read.parquet(path)
     return ranked.join(firsts, list(group)).select(
         *df.columns, (F.col("_g") - F.col("_first") + 1).cast("int").alias(name)
     )
@@ -72,34 +80,36 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
     return out.select(*[quoted(k) for k in keys], "_first.*").select(*[quoted(c) for c in df.columns])
 
 
-def file_offsets(df: DataFrame, file_col: str) -> DataFrame:
-    """Per file: its row count and the number of rows in earlier files (path order).
+def file_offsets(df: DataFrame, *keys: str) -> DataFrame:
+    """Per file, or part of a file: its row count and the number of rows before it, in the order of ``keys``.
 
-    One row per file; the running sum is a window over that small table.
+    One row per part; the running sum is a window over that small table.
     """
-    per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
-    return per_file.select(
-        file_col, "_n",
-        F.coalesce(F.sum("_n").over(Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)),
+    per_part = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return per_part.select(
+        *keys, "_n",
+        F.coalesce(F.sum("_n").over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
     )
 
 
 def with_file_ordinal(df: DataFrame, file_col: str, pos_col: str, name: str = "ordinal",
-                      start: int | None = None, stop: int | None = None) -> DataFrame:
+                      start: int | None = None, stop: int | None = None, range_rows: int = RANGE_ROWS) -> DataFrame:
     """0-based place of each row in file order (file, then position).
 
-    Rows are numbered inside their own file and shifted by the file's offset.
-    With ``start``/``stop`` only files overlapping that half-open range are
-    numbered and only rows inside it are returned.
+    Files are cut into ranges of ``range_rows`` positions. Rows are numbered inside their
+    own range and shifted by the rows before it, so a huge file is numbered by many tasks.
+    With ``start``/``stop`` only ranges overlapping that half-open stretch are numbered and
+    only rows inside it are returned.
     """
-    offs = file_offsets(df, file_col)
+    cut = df.withColumn("_range", F.floor(F.col(pos_col) / range_rows))
+    offs = file_offsets(cut, file_col, "_range")
     if start is not None:
         offs = offs.filter((F.col("_offset") + F.col("_n") > start))
     if stop is not None:
         offs = offs.filter(F.col("_offset") < stop)
-    joined = df.join(offs.select(file_col, "_offset"), file_col)
-    within = F.row_number().over(Window.partitionBy(file_col).orderBy(pos_col)) - 1
+    joined = cut.join(offs.select(file_col, "_range", "_offset"), [file_col, "_range"])
+    within = F.row_number().over(Window.partitionBy(file_col, "_range").orderBy(pos_col)) - 1
     out = joined.select(*df.columns, (F.col("_offset") + within).alias(name))
     if start is not None:
         out = out.filter(F.col(name) >= start)

@@ -10,7 +10,7 @@ from scour.functions.dates import date_token, token_to_date
 from scour.functions.literals import names_in_literal
 from scour.functions.money import money_token, prepare_money_text, token_to_dollars
 from scour.functions.numbers import epoch_seconds_to_timestamp
-from scour.operators.combine import join_with_suffixes, left_join_on_key, pivot_counts
+from scour.operators.combine import distinct_values, join_with_suffixes, left_join_on_key, pivot_counts
 from scour.operators.profile import constant_columns, conversion_counts, null_profile, value_counts
 from scour.operators.records import keys_match
 from scour.operators.tables import fill_nulls, zero_filled
@@ -78,6 +78,8 @@ def merged_movies(films: DataFrame, meta: DataFrame) -> DataFrame:
 def enriched_movies(movies: DataFrame, ratings: DataFrame, rating_values=None) -> DataFrame:
     """Movies with one zero-filled count column per observed rating value ('rating_4.0')."""
     counts = RT.rating_counts(ratings)
+    if rating_values is None:  # from the plain column, so that nothing has to be counted to list them
+        rating_values = distinct_values(ratings.filter("movieId is not null"), "rating")
     wide = pivot_counts(counts, "movieId", "rating", "count", values=rating_values, prefix=RATING_PREFIX)
     value_cols = [c for c in wide.columns if c != "movieId"]
     joined = left_join_on_key(movies, wide, "kaggle_id", "movieId")
