@@ -53,17 +53,27 @@ def test_chats_of_all_layouts_survive_the_template(spark):
     import json
     pairs = [(a, b) for a in hard for b in hard]
     rows = [(i * 100 + j, r % (json.dumps(a), json.dumps(b))) for i, r in enumerate(records) for j, (a, b) in enumerate(pairs)]
-    rows += [(-1, '{"unknown": 1}'), (-2, None), (-3, "no json")]
+    rows += [(-1, '{"unknown": 1}'), (-2, None), (-3, "no json"), (-4, '{"prompt": "a", "completion": "b", "output": "c"}')]
     turns = chat_format.canonical_turns(spark.createDataFrame(rows, "conv_id long, record string"))
     for row in chat_format.read_back(chat_format.formatted(turns)).collect():
         if row.conv_id < 0:
-            assert row.turns == [] and row.loss_text == ""
+            assert row.turns == [] and row.loss_text == "" and not row.readable
             continue
         a, b = pairs[row.conv_id % 100]
         user, reply = (b, a) if row.conv_id // 100 == 2 else (a, b)
         assert [tuple(t) for t in row.turns] == [("user", user), ("assistant", reply)] and row.loss_text == reply
 
 
+def test_long_texts_and_further_fields_do_not_hide_turns(spark):
+    long = "wörd " * 4_300_000
+    rows = [(1, '{"id": 7, "prompt": "a", "completion": "%s"}' % long), (2, '{"messages": [{"role": "user", "content": "a", "name": "x"}, {"role": "assistant", "content": null}], "source": {"a": [1]}}'),
+            (3, '{"messages": []}'), (4, '{"conversations": [{"from": "gpt", "value": "b", "id": 1}], "id": "q"}')]
+    got = {r.conv_id: r for r in chat_format.chat_digests(spark.createDataFrame(rows, "conv_id long, record string")).collect()}
+    assert {i: (r.n_turns, r.loss_chars, r.readable) for i, r in got.items()} == {1: (2, len(long), True), 2: (2, 0, True), 3: (0, 0, True), 4: (1, 1, True)}
+    assert got[1].loss_sha256 == hashlib.sha256(long.encode()).hexdigest()
+    assert chat_format.chat_digests(spark.createDataFrame([], "conv_id long, record string")).count() == 0
+
+
 def test_archives_give_back_every_page(spark, scratch):
     pages = [(1, "http://a/\r\nx", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", "long " * 100_000), (None, "u", "own"), (5, "u", "long " * 100_000)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
