@@ -13,9 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scour.llm.staging import stage
 from scour.llm.text_arrays import AT_PUNCTUATION, Run, Words, runs, words
 
 #: Terms are words hashed to this many buckets.
@@ -24,8 +26,10 @@ TERMS = 1 << 18
 PASSAGES = 4000
 #: Passages that share a latent space, which has a dimension for each; and rounds of the decomposition.
 DIMENSIONS, ROUNDS = 256, 3
-#: Words between windows, and the words in a window. Short passages fill the small one, long ones the large.
+#: Words between windows, and the words in a window: the stride times powers of two. Short passages fill the small one, long ones the large.
 STRIDE, WIDTHS = 16, (32, 64)
+#: Blocks of ``STRIDE`` words that are projected together.
+BLOCKS = 1 << 13
 #: Least likeness of a candidate, and least shares of passage and answer words found in order.
 LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.4, 0.6, 0.5
 #: Terms in more than this share of the documents say little, and weigh this much. Not 0: a passage that many documents hold has no others.
@@ -164,7 +168,8 @@ def _candidates(found: Words, weights: np.ndarray, space: Space) -> Iterator[tup
 
     The product of both vectors is held against the shorter one, so the words around a
     passage in its window do not hide it. It is no longer than the window's weight in terms
-    of the space, so most windows are ruled out by two running sums.
+    of the space, so most windows are ruled out by two running sums. The others are
+    projected block by block, since windows share most of their blocks.
     """
     terms = _terms(found)
     column = np.full(TERMS, -1, np.int32)
@@ -174,24 +179,46 @@ def _candidates(found: Words, weights: np.ndarray, space: Space) -> Iterator[tup
     held = np.append(0, np.cumsum(np.where(column >= 0, weight.astype(np.float64) ** 2, 0)))
     size = np.diff(found.rows)
     row = np.repeat(np.arange(len(size)), -(-size // STRIDE))
-    order = np.arange(len(row)) - np.searchsorted(row, row)
-    first = found.rows[row] + order * STRIDE
+    block = np.arange(len(row))
+    first = found.rows[row] + (block - np.searchsorted(row, row)) * STRIDE
+    stop = np.minimum(first + STRIDE, found.rows[row + 1])
+    after = np.searchsorted(row, row, "right")  # the first block of the next row
     least = float(space.length.min())
-    for width in WIDTHS:
-        last = np.minimum(first + width, found.rows[row + 1])
-        length = np.sqrt(np.maximum(square[last] - square[first], 1e-9))
-        near = np.sqrt(np.maximum(held[last] - held[first], 0)) >= LEAST_COSINE * np.minimum(length, least)
-        near &= held[last] > held[first]
-        if not near.any():
+    widest = max(WIDTHS) // STRIDE
+    for start in range(0, len(row), BLOCKS):
+        own = block[start:start + BLOCKS]
+        reach = min(len(row), start + BLOCKS + widest) - start
+        windows, used = [], np.zeros(reach + 1, np.int64)
+        for width in WIDTHS:
+            end = np.minimum(own + width // STRIDE, after[own])
+            begin, last = first[own], stop[end - 1]
+            length = np.sqrt(np.maximum(square[last] - square[begin], 1e-9))
+            inside = held[last] - held[begin]
+            near = np.flatnonzero((inside > 0) & (np.sqrt(np.maximum(inside, 0)) >= LEAST_COSINE * np.minimum(length, least)))
+            np.add.at(used, near, 1)
+            np.add.at(used, end[near] - start, -1)
+            windows.append((near, last[near], length[near]))
+        blocks = np.flatnonzero(np.cumsum(used)[:-1] > 0)
+        if not len(blocks):
             continue
-        inside = np.cumsum(np.bincount(first[near], minlength=len(terms) + 1) - np.bincount(last[near], minlength=len(terms) + 1))[:-1] > 0
-        known = np.flatnonzero(inside & (column >= 0))
-        lines = space.directions[column[known]] * weight[known, None]
-        a, b = np.searchsorted(known, first[near]), np.searchsorted(known, last[near])
-        sums = np.add.reduceat(np.vstack([lines, np.zeros_like(lines[:1])]), np.stack([a, b], 1).ravel())[::2]
-        product = sums @ space.vectors.T
-        window, part = np.nonzero(product >= LEAST_COSINE * np.minimum(length[near, None], space.length))
-        yield first[near][window], last[near][window], row[near][window], part, np.minimum(1, product[window, part] / length[near][window])
+        sums = np.zeros((reach + widest, space.vectors.shape[1]), np.float32)
+        known = np.flatnonzero(column[first[start]:stop[start + reach - 1]] >= 0) + first[start]
+        a, b = np.searchsorted(known, first[blocks + start]), np.searchsorted(known, stop[blocks + start])
+        for i in range(STRIDE):  # the words of all blocks that stand at the same place among those known
+            blocks, a, b = (x[b > a + i] for x in (blocks, a, b))
+            word = known[a + i]
+            sums[blocks] += space.directions[column[word]] * weight[word, None]
+        joined = 1
+        for width, (near, last, length) in zip(WIDTHS, windows):
+            while joined < width // STRIDE:  # twice as many blocks in each sum, as far as the row goes
+                further = np.flatnonzero(block[start:start + reach] + joined < after[start:start + reach])
+                more = sums[further + joined]
+                sums[further] += more
+                joined *= 2
+            product = sums[near] @ space.vectors.T
+            window, part = np.nonzero(product >= LEAST_COSINE * np.minimum(length[:, None], space.length))
+            at = near[window] + start
+            yield first[at], last[window], row[at], part, np.minimum(1, product[window, part] / length[window])
 
 
 def _reach(first: int, last: int, before: int, size: int, whole: int) -> tuple[int, int]:
@@ -216,15 +243,16 @@ def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     weights = term_weights(docs)
     texts = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     slices = -(-texts.count() // PASSAGES)
-    found = [_search(docs, prepare(texts.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == i), weights)) for i in range(slices)]
     out = docs.sparkSession.createDataFrame([], RESULT)
-    for part in found:
-        out = out.union(part)
+    for i in range(slices):  # one after another, so that a single slice is held at a time
+        passages = prepare(texts.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == i), weights)
+        shared = docs.sparkSession.sparkContext.broadcast(passages)  # bounded by PASSAGES
+        out = out.union(stage(_search(docs, shared), "leaks"))
+        shared.destroy()
     return out
 
 
-def _search(docs: DataFrame, passages: Passages) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(passages)  # bounded by PASSAGES
+def _search(docs: DataFrame, shared: Broadcast) -> DataFrame:
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = shared.value
