@@ -162,12 +162,9 @@ def repair(turns: DataFrame, conversations: DataFrame | None = None) -> DataFram
     """
     text = lambda c: F.coalesce(c, F.lit(" ")).alias(c)
     listed = turns.where("conv_id is not null").select("conv_id", F.struct("turn", text("role"), text("text")).alias("t"))
-    number = F.col("t.turn")
-    gaps = F.coalesce(F.max(number) - F.min(number) + 1 - F.count_distinct(number), F.lit(0)).cast("long")
-    if conversations is None:
-        grouped = listed.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"), gaps.alias("gaps"))
-    else:
-        # A row without a turn for each named conversation, so that no join is needed.
-        named = conversations.where("conv_id is not null").select("conv_id").distinct().select("conv_id", F.lit(None).cast(listed.schema["t"].dataType).alias("t"))
-        grouped = listed.union(named).groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"), gaps.alias("gaps"))
-    return grouped.select("conv_id", "gaps", "turns").mapInArrow(_repaired, RESULT)
+    if conversations is not None:  # a row without a turn for each, so that no join is needed
+        listed = listed.union(conversations.where("conv_id is not null").select("conv_id", F.lit(None).cast(listed.schema["t"].dataType)))
+    grouped = listed.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    numbers = F.array_distinct(F.filter("turns.turn", lambda n: n.isNotNull()))
+    gaps = F.coalesce(F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(numbers), F.lit(0)).cast("long")
+    return grouped.select("conv_id", gaps.alias("gaps"), "turns").mapInArrow(_repaired, RESULT)
