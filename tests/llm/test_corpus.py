@@ -85,6 +85,24 @@ def test_passages_with_a_changed_word_are_found(spark):
     assert found == set(range(110))
 
 
+def test_short_documents_with_parts_hide_no_passage(spark):
+    texts, whole = [], set()
+    for size in (50, 60, 90):
+        for i in range(12):
+            shared = text(size, 70_000 + 100 * size + i).split()
+            for _ in range(2):  # two long documents with the whole passage
+                whole.add(len(texts))
+                texts.append(" ".join([text(120, 80_000 + len(texts)), *shared, text(120, 90_000 + len(texts))]))
+            for _ in range(8):  # short ones with parts of it
+                part, at = pick.randint(30, 46), pick.randint(0, size - 46)
+                texts.append(" ".join([*shared[at:at + part], text(5, 95_000 + len(texts))]))
+    words = [[*t.split()] for t in texts]
+    held = [{tuple(w[i:i + 50]) for i in range(len(w) - 49)} for w in words]
+    want = {i for i, own in enumerate(held) if any(own & other for j, other in enumerate(held) if j != i)}
+    rows = passages.repeated_passages(docs(spark, texts)).collect()
+    assert whole <= want <= {r.doc_id for r in rows}
+
+
 def test_compact_windows_equal_their_definition():
     values = np.random.default_rng(1).permutation(200).astype(np.uint64)
     got = sorted(zip(*(x.tolist() for x in passages.compact_windows(values, np.array([0, 120, 200]), 10))))
