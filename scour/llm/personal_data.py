@@ -2,9 +2,9 @@
 
 Emails, addresses, card and phone numbers have patterns of their own. Other
 identifiers, such as access tokens, have not. Here, seeds of a known form show which
-words precede an identifier; contexts and values form a graph, in which contexts are
-scored by their values and values by their contexts, in turns; and contexts with a
-high score then mark every identifier-like value that follows them.
+words precede an identifier. Contexts of one to three words and values form a graph, in
+which contexts are scored by their values and values by their contexts, in turns. Contexts
+with a high score then mark every identifier-like value that follows them.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"  # digits, single spaces or hyphens between t
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"  # a plus sign and digits with usual separators
 KINDS = ["email", "ip", "card", "phone", "secret"]
 
-#: Values that may be identifiers: at least 12 letters, digits, hyphens and underscores, a digit among them.
-VALUE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{12,}+"
+#: Values that may be identifiers: at least 6 letters, digits, hyphens and underscores, a digit among them.
+VALUE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 #: Known forms of access keys and tokens, from which contexts are learnt.
 SEEDS = r"^(AKIA[0-9A-Z]{16}|[0-9a-f]{40}|gh[pousr]_[0-9A-Za-z]{36})$"
-#: What of the text before a value is its context: three pieces between spaces, the last perhaps empty.
-CONTEXT, CONTEXT_CHARS = r"(\S+\s+\S+\s+\S*)$", 40
+#: What of the text before a value may be its context: the last word with the signs after it, and up to two pieces before that.
+LABEL = r"[\p{L}\p{N}_-]*\p{L}[\p{L}\p{N}_-]*[^\p{L}\p{N}]*$"
+CONTEXTS, CONTEXT_CHARS = [f"({before}{LABEL})" for before in ("", r"\S+\s+", r"\S+\s+\S+\s+")], 60
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -82,12 +83,17 @@ def base_spans(text: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """``start, end, value, context`` of all values that may be identifiers."""
-    def context(s: Column) -> Column:
-        before = F.substring(text, F.greatest(s.start - CONTEXT_CHARS + 1, F.lit(1)), F.least(s.start, F.lit(CONTEXT_CHARS)))
-        return F.lower(F.regexp_replace(F.regexp_extract(before, CONTEXT, 1), "[0-9]+", "0"))
+    """``start, end, value, before`` of all values that may be identifiers, with the text before them."""
+    def before(s: Column) -> Column:
+        return F.substring(text, F.greatest(s.start - CONTEXT_CHARS + 1, F.lit(1)), F.least(s.start, F.lit(CONTEXT_CHARS)))
 
-    return F.transform(_matches(text, VALUE), lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.value.alias("value"), context(s).alias("context")))
+    return F.transform(_matches(text, VALUE), lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.value.alias("value"), before(s).alias("before")))
+
+
+def _contexts(before: Column) -> Column:
+    """The contexts that a text before a value gives, from short to long; numbers count as one."""
+    plain = F.lower(F.regexp_replace(before, "[0-9]+", "0"))
+    return F.array_distinct(F.array(*(F.regexp_extract(plain, c, 1) for c in CONTEXTS)))
 
 
 def learnt_contexts(occurrences: DataFrame, rounds: int = 3, least_values: int = 3, least_score: float = 0.5) -> DataFrame:
@@ -116,6 +122,7 @@ def find(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = stage(docs.select("doc_id", F.xxhash64("doc_id", text).alias("text_hash"), base_spans(text).alias("base"), _candidates(text).alias("values")), "entities")
     each = found.where("size(values) > 0").select("text_hash", F.explode("values").alias("v")).select("text_hash", "v.*")
+    each = each.select("text_hash", "start", "end", "value", F.explode(_contexts(F.col("before"))).alias("context"))
     marked = each.join(learnt_contexts(each).withColumn("known", F.lit(True)), "context", "left").where(F.col("known") | F.col("value").rlike(SEEDS))
     learnt = marked.groupBy("text_hash").agg(F.array_sort(F.collect_set(F.struct("start", F.lit(KINDS.index("secret")).alias("kind"), "end"))).alias("learnt"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")

@@ -100,6 +100,18 @@ def test_entities_are_found_at_their_places(spark):
     assert clean[1] == "<card> or <phone>" and clean[len(texts) - 1] == 'and token = "<secret>" the' and clean[2] is None
 
 
+def test_contexts_of_any_form_mark_unseen_identifiers(spark):
+    # Made-up keys of known and unknown forms, after labels in running text.
+    pick = random.Random(6)
+    word = lambda: "".join(pick.choices("abcdefghij", k=5))
+    for label in ("api_key=", "token: ", 'secret = "'):
+        key = lambda i: hashlib.sha1(f"{label}{i}".encode()).hexdigest() if i < 40 else f"pass-{i}" if i < 45 else f"own_form-{i}-{word()}"
+        texts = [f"{word()} {word()} {word()} {label}{key(i)} {word()}" for i in range(50)]
+        plain = [f"{word()} {word()} room-{i}00 {word()} version 1.{i}.2023-build" for i in range(60)]
+        got = {r.doc_id: r.n_secret for r in personal_data.entity_digests(docs(spark, texts + plain)).collect()}
+        assert got == {i: int(i < 50) for i in range(110)}, label
+
+
 def test_counts_of_texts(spark):
     pick = random.Random(2)
     texts = [" ".join(pick.choices(["a", "b", "c", "d$", "E\n", "é"], k=pick.randint(0, 40))) for _ in range(200)] + [None, "", " \n ", "x" * 50_000]
