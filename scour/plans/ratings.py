@@ -66,6 +66,22 @@ def repeated_rows(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
 
 
+def merged_ratings(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per user and film of either table: the newest rating, and what ``new`` changed.
+
+    On equal timestamps the higher rating wins, whichever table it is in, so rows in any order,
+    repeated rows and a second merge of the same delivery give the same ratings. Rows with a
+    null are left out. ``change`` is 'added', 'changed' or 'kept'. Each task reduces its rows
+    to one per user and film before they are shuffled.
+    """
+    columns = ["userId", "movieId", "rating", "timestamp"]
+    both = old.select(*columns, F.lit(True).alias("_old")).unionByName(new.select(*columns, F.lit(False).alias("_old"))).dropna()
+    row = F.struct("timestamp", "rating")
+    newest = both.groupBy("userId", "movieId").agg(F.max(row).alias("_now"), F.max(F.when(F.col("_old"), row)).alias("_before"))
+    change = F.when(F.col("_before").isNull(), "added").when(F.col("_before") != F.col("_now"), "changed").otherwise("kept")
+    return newest.select("userId", "movieId", "_now.rating", "_now.timestamp", change.alias("change"))
+
+
 # Jobs taking (spark, folder).
 
 def rating_value_counts(spark: SparkSession, folder: str) -> DataFrame:
