@@ -1,7 +1,7 @@
 """Quality classifier: labelled texts vote on every document by their likeness in a latent space.
 
-A text is described by counts of three-character shapes (kinds of characters, not
-letters) and of words repeated at once. A randomised singular value decomposition of
+A text is described by counts of its words, of three-character shapes (kinds of characters,
+not letters) and of words repeated at once. A randomised singular value decomposition of
 the TF-IDF matrix of labelled texts gives the latent space. The labelled vectors, whose
 number is bounded, are broadcast; every document is compared with all of them in blocks.
 """
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scour.llm.text_arrays import AT_SPACE, Run, runs, words
+from scour.llm.text_arrays import AT_PUNCTUATION, AT_SPACE, Run, runs, words
 
 #: Labelled texts that the classifier is fitted on at most, taken evenly by a hash of their ids.
 MOST_LABELLED = 3000
@@ -29,21 +29,39 @@ _KIND = np.zeros(256, np.int64)
 for _bytes, _kind in _KINDS:
     _KIND[list(_bytes)] = _kind
 SHAPES = 16 ** 3
-FEATURES = SHAPES + 2
+#: Words are hashed to this many terms.
+TERMS = 1 << 12
+#: Columns that describe the form of a text, and its wording. Both weigh the same, however many of them a text has.
+PARTS = (slice(0, SHAPES + 2), slice(SHAPES + 2, SHAPES + 2 + TERMS))
+FEATURES = PARTS[-1].stop
 
 
-def features(run: Run) -> np.ndarray:
-    """A line of logarithmic counts for every text of a run."""
+def _form(run: Run) -> np.ndarray:
+    """Counts of shapes and of repeated words."""
+    size = PARTS[0].stop
     kind = _KIND[run.data]
     row = np.repeat(np.arange(run.rows), np.diff(run.starts))
     shape = kind[:-2] * 256 + kind[1:-1] * 16 + kind[2:]
     whole = row[:-2] == row[2:]  # not across two texts
-    counts = np.bincount(row[:-2][whole] * FEATURES + shape[whole], minlength=run.rows * FEATURES).reshape(run.rows, FEATURES).astype(np.float32)
+    counts = np.bincount(row[:-2][whole] * size + shape[whole], minlength=run.rows * size).reshape(run.rows, size)
     found = words(run, AT_SPACE)
     row = np.repeat(np.arange(run.rows), np.diff(found.rows))
     for back in (1, 2):
         again = (found.hash[back:] == found.hash[:-back]) & (row[back:] == row[:-back])
         counts[:, SHAPES + back - 1] = np.bincount(row[back:][again], minlength=run.rows)
+    return counts
+
+
+def _wording(run: Run) -> np.ndarray:
+    """Counts of words by their hash."""
+    found = words(run, AT_PUNCTUATION)
+    row = np.repeat(np.arange(run.rows), np.diff(found.rows))
+    return np.bincount(row * TERMS + (found.hash & np.uint64(TERMS - 1)).astype(np.int64), minlength=run.rows * TERMS).reshape(run.rows, TERMS)
+
+
+def features(run: Run) -> np.ndarray:
+    """A line of logarithmic counts for every text of a run."""
+    counts = np.hstack([_form(run), _wording(run)]).astype(np.float32)
     return np.log1p(counts, out=counts)
 
 
@@ -51,10 +69,16 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
+def weighted(x: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Features by their rarity, form and wording each scaled to the same length."""
+    return np.hstack([_unit(x[:, part] * rarity[part]) for part in PARTS])
+
+
 @dataclass
 class Model:
-    """Feature weights times latent directions, and the vectors and labels of the labelled texts."""
+    """Weights of the features, latent directions, and the vectors and labels of the labelled texts."""
 
+    rarity: np.ndarray
     directions: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
@@ -63,7 +87,7 @@ class Model:
         """The weighted share of label 1 among the nearest labelled texts; 0.5 where nothing is alike."""
         if not len(self.labels):
             return np.full(len(x), 0.5)
-        likeness = _unit(x @ self.directions) @ self.vectors.T
+        likeness = _unit(weighted(x, self.rarity) @ self.directions) @ self.vectors.T
         near = np.argpartition(-likeness, min(NEIGHBOURS, len(self.labels)) - 1, axis=1)[:, :NEIGHBOURS]
         weight = np.maximum(np.take_along_axis(likeness, near, 1), 0).astype(np.float64) ** SHARPNESS
         return ((weight * self.labels[near]).sum(1) + 0.5e-6) / (weight.sum(1) + 1e-6)
@@ -90,11 +114,11 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
     x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
     labelled = rows["quality"].to_numpy().astype(np.float64)
     rarity = np.log((1 + len(x)) / (1 + (x > 0).sum(0))).astype(np.float32) + np.float32(0.1)
-    weighted = _unit(x * rarity)
+    matrix = weighted(x, rarity)
     basis = np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS), np.float32)
     for _ in range(4 if len(x) else 0):  # randomised range finder with power rounds
-        basis, _ = np.linalg.qr(weighted.T @ (weighted @ basis))
-    return Model(rarity[:, None] * basis, _unit(weighted @ basis), labelled)
+        basis, _ = np.linalg.qr(matrix.T @ (matrix @ basis))
+    return Model(rarity, basis, _unit(matrix @ basis), labelled)
 
 
 def classify(docs: DataFrame, model: Model) -> DataFrame:

@@ -178,3 +178,14 @@ def test_classifier_on_held_out_labels(spark, sf001):
     assert all(0 <= r.score <= 1 for r in odd)
     unlearnt = quality_classifier.fit(table("documents"), table("labels").limit(0))
     assert {r.score for r in quality_classifier.classify(docs(spark, ["a"]), unlearnt).collect()} == {0.5}
+
+
+def test_classifier_tells_wordings_of_the_same_form_apart(spark):
+    # Made up: both kinds of text have seven-letter words, but other ones.
+    rng = np.random.default_rng(3)
+    kinds = ["".join(map(chr, word)) for word in rng.integers(97, 123, (400, 7))]
+    texts = [" ".join(rng.choice(kinds[:200] if i % 2 else kinds[200:], 60)) for i in range(300)]
+    rows = docs(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    found = quality_classifier.classify(rows.union(rows), quality_classifier.fit(rows, labels)).where("doc_id >= 200").collect()
+    assert len(found) == 200 and sum(r.predicted == r.doc_id % 2 for r in found) >= 196
