@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from scour.sources import file_texts
 from scour.sources.records import read_json_array_files
 from scour.sources.tables import CSV_NULL_TOKENS, METADATA_COLUMNS, read_metadata_csv, read_ratings_csv
 
@@ -156,3 +157,12 @@ def test_json_lines_of_many_files_keep_their_names_and_have_no_gaps(spark, scrat
     for folder, name in (("named", "films ({}).json"), ("plain/*", "{}/part.txt")):
         got = {(r.source_file, r.position): r.record for r in read_json_lines(spark, f"{scratch}/{folder}").collect()}
         assert got == {(name.format(i), n): '{"a": %d}' % n for i in range(20) for n in range(3)}
+
+
+def test_only_records_of_several_lines_are_put_together(spark, monkeypatch):
+    given, joined = [], file_texts.joined
+    monkeypatch.setattr(file_texts, "joined", lambda pieces, *rest: given.append(pieces.count()) or joined(pieces, *rest))
+    files = spark.createDataFrame([("f", 'a,b\n1,2\n"x\ny",""\n"3",NA\n,4\r\n')], file_texts.FILE_SCHEMA)
+    rows = file_texts.csv_file_rows(files, ("b", "a")).orderBy("_row").collect()
+    assert given == [2]
+    assert [(r.a, r.b) for r in rows] == [("1", "2"), ("x\ny", None), ("3", None), (None, "4")]
