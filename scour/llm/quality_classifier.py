@@ -111,14 +111,17 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
     """
     chosen = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(most)
     rows = _described(docs.join(F.broadcast(chosen), "doc_id"), ["doc_id", "quality"], "features").orderBy("doc_id", "quality").limit(most).toArrow()
-    x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
+    x = np.empty((rows.num_rows, FEATURES), np.float32)
+    for i, line in enumerate(rows["features"]):
+        x[i] = np.frombuffer(line.as_buffer(), np.float16)
     labelled = rows["quality"].to_numpy().astype(np.float64)
     rarity = np.log((1 + len(x)) / (1 + (x > 0).sum(0))).astype(np.float32) + np.float32(0.1)
-    matrix = weighted(x, rarity)
+    for first in range(0, len(x), 256):  # in place, since several copies of the matrix would fill the driver's memory
+        x[first:first + 256] = weighted(x[first:first + 256], rarity)
     basis = np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS), np.float32)
     for _ in range(4 if len(x) else 0):  # randomised range finder with power rounds
-        basis, _ = np.linalg.qr(matrix.T @ (matrix @ basis))
-    return Model(rarity, basis, _unit(matrix @ basis), labelled)
+        basis, _ = np.linalg.qr(x.T @ (x @ basis))
+    return Model(rarity, basis, _unit(x @ basis), labelled)
 
 
 def classify(docs: DataFrame, model: Model) -> DataFrame:
