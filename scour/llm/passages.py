@@ -7,7 +7,8 @@ long enough to hold a passage matter, about two for every passage length. Docume
 that share a passage have windows with the same least shingle. Each such window is
 joined to two short documents that have it too, and the texts are then compared. Where
 this does not confirm a window that more documents have, all stretches of the least length
-around it are looked up, so that documents meet which share a whole passage there.
+around it are looked up, so that documents meet which share a whole passage there. A window
+that is in no passage even then is compared with every different text that has it.
 """
 
 from __future__ import annotations
@@ -229,13 +230,30 @@ def _compared(pairs: DataFrame, docs: DataFrame, least_words: int, share: float)
     return both.mapInArrow(compared, RESULT)
 
 
+def _outside(windows: DataFrame, passages: DataFrame, least_words: int) -> DataFrame:
+    """Windows ``key, doc_id, at`` that lie in no passage found so far."""
+    half = (least_words - SHINGLE + 1) // 2
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "last_word")).alias("spans"))
+    inside = F.exists("spans", lambda s: (s.first_word <= F.col("at")) & (F.col("at") + half + SHINGLE - 1 <= s.last_word))
+    return windows.join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select("key", "doc_id", "at")
+
+
+def _with_every_text(unsure: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs ``a_id, b_id`` of each unsure document and all different texts that have its key; one document stands for copies."""
+    keys = unsure.select("key", "doc_id").distinct()
+    same_key = members.select("key", "doc_id").join(keys.select("key").distinct(), "key").distinct()
+    texts = same_key.join(docs.select("doc_id", F.xxhash64("text").alias("_text")), "doc_id").groupBy("key", "_text").agg(F.min("doc_id").alias("other_id"))
+    both = keys.join(stage(texts, "texts"), "key").where("doc_id != other_id")
+    return both.select(F.least("doc_id", "other_id").alias("a_id"), F.greatest("doc_id", "other_id").alias("b_id")).distinct()
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, share: float = LEAST_SHARE) -> DataFrame:
     """A row for each passage of a document that another document has too, or nearly so.
 
     ``first_word`` and ``last_word`` delimit it in the document; ``other_id`` is a document
     that has it, and ``share`` says how many of the passage's shingles it has. A passage of
     thousands of documents gives thousands of rows, not millions: each is compared with a
-    few others only. Passages within one document, null texts and rows without an id give
+    few others, and with all that share a window only if those do not have the passage. Passages within one document, null texts and rows without an id give
     nothing; repeated rows give their passages once.
     """
     found = anchors(docs, least_words)
@@ -244,13 +262,18 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, share: fl
     passages = stage(_compared(pairs, docs, least_words, share), "passages")
 
     # Windows of more than two documents that lie in no passage found so far, with all documents that have them.
-    half = (least_words - SHINGLE + 1) // 2
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "last_word")).alias("spans"))
     crowded = met.where("crowded").select("key", "doc_id", "at")
-    inside = F.exists("spans", lambda s: (s.first_word <= F.col("at")) & (F.col("at") + half + SHINGLE - 1 <= s.last_word))
-    unsure = stage(crowded.join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select("key").distinct(), "unsure")
+    unsure = stage(_outside(crowded, passages, least_words).select("key").distinct(), "unsure")
     around = stage(stretches_around(crowded.join(unsure, "key"), docs, least_words), "stretches")
-    further = _pairs(around.join(_asked(around), "key")).join(pairs, ["a_id", "b_id"], "left_anti")
-    every = passages.union(_compared(further, docs, least_words, share))
+    further = stage(_pairs(around.join(_asked(around), "key")).join(pairs, ["a_id", "b_id"], "left_anti"), "further")
+    found_later = stage(passages.union(_compared(further, docs, least_words, share)), "found_later")
+
+    # The few that still lie in none may share a passage with any document that has them.
+    rest = stage(_outside(crowded, found_later, least_words), "rest")
+    last = _with_every_text(rest, crowded, docs).join(pairs.union(further), ["a_id", "b_id"], "left_anti")
+    half = (least_words - SHINGLE + 1) // 2
+    open_places = rest.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    around_one = F.exists("places", lambda at: (F.col("first_word") <= at) & (at + half + SHINGLE - 1 <= F.col("last_word")))
+    every = found_later.union(_compared(last, docs, least_words, share).join(open_places, "doc_id").where(around_one).select(found_later.columns))
     best = F.max(F.struct("share", "other_id"))
     return every.groupBy("doc_id", "first_word", "last_word").agg(best.alias("best")).select("doc_id", "first_word", "last_word", "best.share", "best.other_id")

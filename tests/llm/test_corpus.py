@@ -85,6 +85,20 @@ def test_passages_with_a_changed_word_are_found(spark):
     assert found == set(range(110))
 
 
+def test_short_documents_with_the_same_shingles_hide_no_passage(spark):
+    # Made up: short documents have the first, middle and last words of the 60 that two long documents share, but others between.
+    texts, whole = [], set()
+    for i in range(40):
+        shared = text(60, 170_000 + i).split()
+        for _ in range(2):
+            whole.add(len(texts))
+            texts.append(" ".join([text(120, 180_000 + len(texts)), *shared, text(120, 190_000 + len(texts))]))
+        for _ in range(8):
+            other = [f"other{len(texts)}x{place}" for place in range(60)]
+            texts.append(" ".join([*shared[:15], *other[15:23], *shared[23:38], *other[38:45], *shared[45:]]))
+    assert {r.doc_id for r in passages.repeated_passages(docs(spark, texts)).collect()} == whole
+
+
 def test_short_documents_with_parts_hide_no_passage(spark):
     texts, whole = [], set()
     for size in (50, 60, 90):
