@@ -7,8 +7,8 @@ long enough to hold a passage matter, about two for every passage length. Docume
 that share a passage have windows with the same least shingle. Each such window is
 joined to two short documents that have it too, and the texts are then compared. Where
 this does not confirm a window that more documents have, all stretches of the least length
-around it are looked up, so that documents meet which share a whole passage there. A window
-that is in no passage even then is compared with every different text that has it.
+around it are looked up whole, but for a changed word. Documents that meet there do share a
+passage, so each is compared with one of them only, however many there are.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scour.llm.staging import stage
-from scour.llm.text_arrays import AT_PUNCTUATION, Run, mixed, runs, words
+from scour.llm.text_arrays import AT_PUNCTUATION, Run, mixed, runs, stretch_hashes, words
 
 SHINGLE = 5
 #: Words of the shortest passage, and the least share of its shingles that the other text has.
@@ -99,16 +99,19 @@ def anchors(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
         for batch in batches:
             for run in runs(batch.column("text")):
                 found, rows = shingles(run)
+                after, before = [], []
                 for seed in range(1, HASHES + 1):
                     left, centre, right = compact_windows(mixed(found ^ np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)), rows, least)
-                    after, before = centre[right - centre >= half], centre[centre - left >= half]
-                    keys = np.concatenate([mixed(found[after] * np.uint64(3) + found[after + half]), mixed(found[before] * np.uint64(5) + found[before - half])])
-                    at = np.concatenate([after, before - half])
-                    row = np.searchsorted(rows, at, "right") - 1
-                    if len(keys):
-                        ids = batch.column("doc_id").slice(run.first, run.rows).take(pa.array(row))
-                        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids, pa.array(np.diff(rows)[row].astype(np.int32)), pa.array((at - rows[row]).astype(np.int32))],
-                                                         names=["key", "doc_id", "size", "at"])
+                    after.append(centre[right - centre >= half])
+                    before.append(centre[centre - left >= half])
+                after, before = (np.unique(np.concatenate(x)) for x in (after, before))  # several functions often pick the same shingle
+                keys = np.concatenate([mixed(found[after] * np.uint64(3) + found[after + half]), mixed(found[before] * np.uint64(5) + found[before - half])])
+                at = np.concatenate([after, before - half])
+                row = np.searchsorted(rows, at, "right") - 1
+                if len(keys):
+                    ids = batch.column("doc_id").slice(run.first, run.rows).take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids, pa.array(np.diff(rows)[row].astype(np.int32)), pa.array((at - rows[row]).astype(np.int32))],
+                                                     names=["key", "doc_id", "size", "at"])
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(anchored, "key long, doc_id long, size int, at int")
 
@@ -151,36 +154,82 @@ def shared_stretches(held: np.ndarray, least: int, share: float) -> Iterator[tup
         waiting += [(a, a + first), (a + last, b)]
 
 
-def stretches_around(members: DataFrame, docs: DataFrame, least_words: int) -> DataFrame:
-    """``key, doc_id, size``: all stretches of the least length around the places ``at`` of a document, by three of their shingles.
+def _around(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id, text, places`` of the documents among ``members``, with their places ``at``."""
+    places = members.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    return docs.select("doc_id", "text").join(places, "doc_id")
 
-    Each holds the half stretch that begins at ``at``. The shingles are the first, middle and
-    last one, so a changed word elsewhere does not matter.
-    """
+
+def _first_shingles(places: pa.Scalar, count: int, least: int) -> np.ndarray:
+    """Where the stretches of ``least`` shingles begin that hold one of the half stretches at ``places``."""
+    first = np.unique(places.values.to_numpy()[:, None] + np.arange(least // 2 - least + 1, 1))
+    return first[(first >= 0) & (first + least <= count)]
+
+
+def shared_shingles(around: DataFrame, least_words: int) -> DataFrame:
+    """``doc_id, shared``: the shingles near a document's places that another document has near its own."""
     least = least_words - SHINGLE + 1
-    half = least // 2
-    reach = np.arange(half - least + 1, 1)
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in runs(batch.column("text")):
                 found, rows = shingles(run)
+                near = np.zeros(len(found) + 1, np.int64)
                 for i in range(run.rows):
-                    own, places = found[rows[i]:rows[i + 1]], batch.column("places")[run.first + i].values.to_numpy()
-                    first = np.unique(places[:, None] + reach)
-                    first = first[(first >= 0) & (first + least <= len(own))]
-                    keys = mixed((own[first] * np.uint64(3) + own[first + half]) * np.uint64(5) + own[first + least - 1])
-                    ids, size = (pa.repeat(pa.scalar(x, t), len(keys)) for x, t in ((batch.column("doc_id")[run.first + i].as_py(), pa.int64()), (len(own), pa.int32())))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids, size], names=["key", "doc_id", "size"])
+                    first = rows[i] + _first_shingles(batch.column("places")[run.first + i], rows[i + 1] - rows[i], least)
+                    near[first] += 1
+                    near[first + least] -= 1
+                at = np.flatnonzero(np.cumsum(near)[:-1])
+                ids = batch.column("doc_id").slice(run.first, run.rows).take(pa.array(np.searchsorted(rows, at, "right") - 1))
+                yield pa.RecordBatch.from_arrays([pa.array(found[at].view(np.int64)), ids], names=["shingle", "doc_id"])
+
+    near = stage(around.mapInArrow(listed, "shingle long, doc_id long"), "shingles")
+    several = stage(near.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b").select("shingle"), "several")
+    return near.join(several, "shingle").groupBy("doc_id").agg(F.collect_set("shingle").alias("shared"))
 
-    places = members.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    return docs.select("doc_id", "text").join(places, "doc_id").mapInArrow(keyed, "key long, doc_id long, size int")
 
+def shared_stretches_around(around: DataFrame, least_words: int, share: float) -> DataFrame:
+    """``key, doc_id, size``: stretches of the least length near the places of a document, by all that has to be the same in them.
+
+    A stretch may differ in a run of shingles, as long as ``share`` of it is left. Its keys
+    leave out one such run each, at places so close that any changed word falls into one.
+    So documents with the same key do share a passage, and those that share one meet.
+    Only stretches are listed whose other shingles all occur in further documents.
+    """
+    least = least_words - SHINGLE + 1
+    gap = int(least * (1 - share) + 1e-9)
+    gap = gap if gap >= SHINGLE else 0
+    skipped = np.unique(np.append(np.arange(0, least - gap, gap - SHINGLE + 1), least - gap)) if gap else np.zeros(1, np.int64)
 
-def _asked(found: DataFrame) -> DataFrame:
-    """``key, n, ids``: of each key that several rows have, two short documents to compare the others with."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in runs(batch.column("text")):
+                found, rows = shingles(run)
+                for i in range(run.rows):
+                    own = found[rows[i]:rows[i + 1]]
+                    first = _first_shingles(batch.column("places")[run.first + i], len(own), least)
+                    shared = np.sort(batch.column("shared")[run.first + i].values.to_numpy().view(np.uint64))
+                    sums = np.append(0, np.cumsum(_held(own, shared)))
+                    first = first[sums[first + least] - sums[first] >= least - gap]
+                    start, skip = (x.ravel() for x in np.broadcast_arrays(first[:, None], first[:, None] + skipped))
+                    whole = sums[skip] - sums[start] + sums[start + least] - sums[skip + gap] == least - gap
+                    start, skip = start[whole], skip[whole]
+                    if len(start):
+                        before, after = stretch_hashes(own, np.stack([start, skip + gap]), np.stack([skip, start + least]))
+                        keys = np.unique(mixed(before * np.uint64(3) + mixed(after) + (skip - start).astype(np.uint64)))
+                        ids, size = (pa.repeat(pa.scalar(x, t), len(keys)) for x, t in ((batch.column("doc_id")[run.first + i].as_py(), pa.int64()), (len(own), pa.int32())))
+                        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids, size], names=["key", "doc_id", "size"])
+
+    return around.join(shared_shingles(around, least_words), "doc_id").mapInArrow(keyed, "key long, doc_id long, size int")
+
+
+def _asked(found: DataFrame, sure: bool = False) -> DataFrame:
+    """``key, n, ids``: of each key that several rows have, two short documents to compare the others with.
+
+    One is enough where the key makes ``sure`` that all its documents share a passage.
+    """
     half = F.xxhash64("doc_id") > 0  # the shortest of either half of all ids
-    shortest = [F.min(F.when(of, F.struct("size", "doc_id"))).doc_id for of in (half, ~half)]
+    shortest = [F.min(F.struct("size", "doc_id")).doc_id] if sure else [F.min(F.when(of, F.struct("size", "doc_id"))).doc_id for of in (half, ~half)]
     # Written first, so that Spark can split the partition of a very common key in the join.
     return stage(found.groupBy("key").agg(F.array_compact(F.array(*shortest)).alias("ids"), F.count("*").alias("n")).where("n > 1"), "asked")
 
@@ -238,42 +287,29 @@ def _outside(windows: DataFrame, passages: DataFrame, least_words: int) -> DataF
     return windows.join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select("key", "doc_id", "at")
 
 
-def _with_every_text(unsure: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs ``a_id, b_id`` of each unsure document and all different texts that have its key; one document stands for copies."""
-    keys = unsure.select("key", "doc_id").distinct()
-    same_key = members.select("key", "doc_id").join(keys.select("key").distinct(), "key").distinct()
-    texts = same_key.join(docs.select("doc_id", F.xxhash64("text").alias("_text")), "doc_id").groupBy("key", "_text").agg(F.min("doc_id").alias("other_id"))
-    both = keys.join(stage(texts, "texts"), "key").where("doc_id != other_id")
-    return both.select(F.least("doc_id", "other_id").alias("a_id"), F.greatest("doc_id", "other_id").alias("b_id")).distinct()
-
-
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, share: float = LEAST_SHARE) -> DataFrame:
     """A row for each passage of a document that another document has too, or nearly so.
 
     ``first_word`` and ``last_word`` delimit it in the document; ``other_id`` is a document
     that has it, and ``share`` says how many of the passage's shingles it has. A passage of
-    thousands of documents gives thousands of rows, not millions: each is compared with a
-    few others, and with all that share a window only if those do not have the passage. Passages within one document, null texts and rows without an id give
-    nothing; repeated rows give their passages once.
+    thousands of documents gives thousands of rows, not millions, since each is compared with a
+    few others. Every document that has 50 words in a row from another gives a row. So does one
+    with a changed word among them, if the half next to a window's least shingle is unchanged;
+    with more changes it depends on the documents that it is compared with. Passages within
+    one document, null texts and rows without an id give nothing; repeated rows give their
+    passages once.
     """
     found = anchors(docs, least_words)
     met = stage(found.join(_asked(found), "key").select("key", "doc_id", "at", "ids", (F.col("n") > 2).alias("crowded")), "met")
     pairs = stage(_pairs(met), "pairs")
     passages = stage(_compared(pairs, docs, least_words, share), "passages")
 
-    # Windows of more than two documents that lie in no passage found so far, with all documents that have them.
+    # Windows of more than two documents that lie in no passage found so far: by what a whole passage there has in common.
     crowded = met.where("crowded").select("key", "doc_id", "at")
     unsure = stage(_outside(crowded, passages, least_words).select("key").distinct(), "unsure")
-    around = stage(stretches_around(crowded.join(unsure, "key"), docs, least_words), "stretches")
-    further = stage(_pairs(around.join(_asked(around), "key")).join(pairs, ["a_id", "b_id"], "left_anti"), "further")
-    found_later = stage(passages.union(_compared(further, docs, least_words, share)), "found_later")
-
-    # The few that still lie in none may share a passage with any document that has them.
-    rest = stage(_outside(crowded, found_later, least_words), "rest")
-    last = _with_every_text(rest, crowded, docs).join(pairs.union(further), ["a_id", "b_id"], "left_anti")
-    half = (least_words - SHINGLE + 1) // 2
-    open_places = rest.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    around_one = F.exists("places", lambda at: (F.col("first_word") <= at) & (at + half + SHINGLE - 1 <= F.col("last_word")))
-    every = found_later.union(_compared(last, docs, least_words, share).join(open_places, "doc_id").where(around_one).select(found_later.columns))
+    around = stage(_around(crowded.join(unsure, "key"), docs), "around")
+    stretches = stage(shared_stretches_around(around, least_words, share), "stretches")
+    further = _pairs(stretches.join(_asked(stretches, sure=True), "key")).join(pairs, ["a_id", "b_id"], "left_anti")
+    every = passages.union(_compared(stage(further, "further"), docs, least_words, share))
     best = F.max(F.struct("share", "other_id"))
     return every.groupBy("doc_id", "first_word", "last_word").agg(best.alias("best")).select("doc_id", "first_word", "last_word", "best.share", "best.other_id")

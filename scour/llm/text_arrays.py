@@ -78,12 +78,20 @@ AT_SPACE = fold_table(b" \t\n\v\f\r\0")
 AT_PUNCTUATION = fold_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
-def words(run: Run, fold: np.ndarray) -> Words:
-    """The words of a run, hashed from their folded bytes.
+def stretch_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each stretch ``values[start:end]``, equal wherever an equal stretch stands.
 
-    The hash of a word is a difference of running sums of ``byte * base ** position``,
-    shifted back to position 0, so all words are hashed by a few array operations.
+    It is a difference of running sums of ``value * base ** position``, shifted back to
+    position 0, so all stretches are hashed by a few array operations.
     """
+    size = 1 << max(20, len(values).bit_length())
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, size)[:len(values)], out=sums[1:])
+    return (sums[end] - sums[start]) * _powers(_INVERSE, size)[start]
+
+
+def words(run: Run, fold: np.ndarray) -> Words:
+    """The words of a run, hashed from their folded bytes."""
     folded = fold[run.data]
     inside = np.zeros(len(folded) + 1, bool)
     inside[:-1] = folded != 0
@@ -93,8 +101,4 @@ def words(run: Run, fold: np.ndarray) -> Words:
     breaks[run.starts] = True
     start = np.flatnonzero(inside & (~before | breaks))
     end = np.flatnonzero(before & (~inside | breaks))
-    size = 1 << max(20, len(folded).bit_length())
-    sums = np.zeros(len(folded) + 1, np.uint64)
-    np.cumsum(folded * _powers(_BASE, size)[:len(folded)], out=sums[1:])
-    h = (sums[end] - sums[start]) * _powers(_INVERSE, size)[start]
-    return Words(start, end, mixed(h), np.searchsorted(start, run.starts))
+    return Words(start, end, mixed(stretch_hashes(folded, start, end)), np.searchsorted(start, run.starts))

@@ -117,6 +117,21 @@ def test_short_documents_with_parts_hide_no_passage(spark):
     assert whole <= want <= {r.doc_id for r in rows}
 
 
+def test_a_common_line_costs_few_comparisons_and_hides_no_passage(spark, monkeypatch):
+    line = text(34, 210_000)
+    texts = [" ".join([text(60, 220_000 + i), line, text(60, 230_000 + i)]) for i in range(200)]
+    whole = set()
+    for i in range(8):  # pairs that also share what stands around the line, but for a changed word
+        around = [*text(14, 240_000 + i).split(), *line.split(), *text(12, 250_000 + i).split()]
+        for part in (around, [*around[:5 * i], "changed", *around[5 * i + 1:]]):
+            whole.add(len(texts))
+            texts.append(" ".join([text(90, 260_000 + len(texts)), *part, text(90, 270_000 + len(texts))]))
+    compared, made = passages._compared, []
+    monkeypatch.setattr(passages, "_compared", lambda pairs, *rest: made.append(pairs.count()) or compared(pairs, *rest))
+    assert {r.doc_id for r in passages.repeated_passages(docs(spark, texts)).collect()} == whole
+    assert sum(made) < 6 * len(texts)
+
+
 def test_compact_windows_equal_their_definition():
     values = np.random.default_rng(1).permutation(200).astype(np.uint64)
     got = sorted(zip(*(x.tolist() for x in passages.compact_windows(values, np.array([0, 120, 200]), 10))))
