@@ -94,16 +94,27 @@ class Model:
 
 
 def _described(docs: DataFrame, kept: list[str], to: str) -> DataFrame:
-    """``kept`` and the features of ``text`` as bytes of 16-bit floats."""
+    """``kept`` and the features of ``text`` that are not 0: their columns as 16-bit numbers, then their values as 16-bit floats."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in runs(batch.column("text")):
-                lines = [line.tobytes() for line in features(run).astype(np.float16)]
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(run.first, run.rows) for c in kept), pa.array(lines, pa.binary())], names=[*kept, to])
+                lines = [(line, np.flatnonzero(line)) for line in features(run)]
+                packed = [at.astype(np.uint16).tobytes() + line[at].astype(np.float16).tobytes() for line, at in lines]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(run.first, run.rows) for c in kept), pa.array(packed, pa.binary())], names=[*kept, to])
 
     return docs.select(*kept, "text").mapInArrow(described, docs.select(*kept).schema.add(to, "binary"))
 
 
+def _blocks(lines: list[bytes], rarity: np.ndarray) -> Iterator[np.ndarray]:
+    """The weighted features of described texts, 256 texts at a time, since the whole matrix would fill the driver's memory."""
+    for first in range(0, len(lines), 256):
+        part = lines[first:first + 256]
+        x = np.zeros((len(part), FEATURES), np.float32)
+        for row, line in zip(x, part):
+            row[np.frombuffer(line, np.uint16, len(line) // 4)] = np.frombuffer(line, np.float16, offset=len(line) // 2)
+        yield weighted(x, rarity)
+
+
 def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
     """Fit on the texts that ``labels(doc_id, quality)`` marks; at most ``most`` of them reach the driver.
 
@@ -111,17 +122,16 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
     """
     chosen = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(most)
     rows = _described(docs.join(F.broadcast(chosen), "doc_id"), ["doc_id", "quality"], "features").orderBy("doc_id", "quality").limit(most).toArrow()
-    x = np.empty((rows.num_rows, FEATURES), np.float32)
-    for i, line in enumerate(rows["features"]):
-        x[i] = np.frombuffer(line.as_buffer(), np.float16)
-    labelled = rows["quality"].to_numpy().astype(np.float64)
-    rarity = np.log((1 + len(x)) / (1 + (x > 0).sum(0))).astype(np.float32) + np.float32(0.1)
-    for first in range(0, len(x), 256):  # in place, since several copies of the matrix would fill the driver's memory
-        x[first:first + 256] = weighted(x[first:first + 256], rarity)
+    lines, labelled = rows["features"].to_pylist(), rows["quality"].to_numpy().astype(np.float64)
+    having = np.zeros(FEATURES, np.int64)
+    for line in lines:
+        having[np.frombuffer(line, np.uint16, len(line) // 4)] += 1
+    rarity = np.log((1 + len(lines)) / (1 + having)).astype(np.float32) + np.float32(0.1)
     basis = np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS), np.float32)
-    for _ in range(4 if len(x) else 0):  # randomised range finder with power rounds
-        basis, _ = np.linalg.qr(x.T @ (x @ basis))
-    return Model(rarity, basis, _unit(x @ basis), labelled)
+    for _ in range(4 if lines else 0):  # randomised range finder with power rounds
+        basis, _ = np.linalg.qr(sum(x.T @ (x @ basis) for x in _blocks(lines, rarity)))
+    vectors = np.vstack([np.zeros((0, DIMENSIONS), np.float32), *(x @ basis for x in _blocks(lines, rarity))])
+    return Model(rarity, basis, _unit(vectors), labelled)
 
 
 def classify(docs: DataFrame, model: Model) -> DataFrame:

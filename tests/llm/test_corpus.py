@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -218,3 +219,16 @@ def test_classifier_tells_wordings_of_the_same_form_apart(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
     found = quality_classifier.classify(rows.union(rows), quality_classifier.fit(rows, labels)).where("doc_id >= 200").collect()
     assert len(found) == 200 and sum(r.predicted == r.doc_id % 2 for r in found) >= 196
+
+
+def test_fitting_holds_no_whole_matrix(spark):
+    texts = docs(spark, [text(40, 300_000 + i) for i in range(2000)])
+    labels = texts.selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
+    tracemalloc.start()
+    try:
+        model = quality_classifier.fit(texts, labels)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.vectors.shape == (2000, quality_classifier.DIMENSIONS)
+    assert most < 2000 * quality_classifier.FEATURES * 4 * 0.7
