@@ -133,6 +133,24 @@ def test_a_common_line_costs_few_comparisons_and_hides_no_passage(spark, monkeyp
     assert sum(made) < 6 * len(texts)
 
 
+def test_many_versions_of_a_text_give_few_rows_and_one_component(spark):
+    line = text(55, 280_000)
+    long = [*text(500, 280_001).split(), *line.split()]
+    texts = []
+    for i in range(60):  # versions of a long text, each with other words changed
+        changed = random.Random(i)
+        texts.append(" ".join(f"new{i}" if changed.random() < 0.02 else word for word in long[:500]) + " " + line)
+    texts += [texts[0].upper(), texts[0], text(70, 280_002) + " " + line, text(400, 280_003)]
+    rows = passages.repeated_passages(docs(spark, texts)).collect()
+    assert {r.doc_id for r in rows} == set(range(63))
+    assert {r.component_id for r in rows} == {0}
+    assert len(rows) < 2 * len(texts)
+    spans = {(r.doc_id, r.first_word, r.last_word) for r in rows}
+    assert len(spans) == len(rows)
+    assert not [x for x in spans for y in spans if x != y and x[0] == y[0] and y[1] <= x[1] and x[2] <= y[2]]
+    assert {(r.first_word, r.last_word, r.share) for r in rows if r.doc_id in (0, 60, 61)} == {(0, 554, 1.0)}
+
+
 def test_compact_windows_equal_their_definition():
     values = np.random.default_rng(1).permutation(200).astype(np.uint64)
     got = sorted(zip(*(x.tolist() for x in passages.compact_windows(values, np.array([0, 120, 200]), 10))))
